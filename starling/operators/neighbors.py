@@ -145,3 +145,30 @@ def recommend_by_neighbors(
         "scores": scores,
         "recommendations": neighbor_recommend(scores, catalog, k),
     }
+
+
+def candidate_pool(vectors: DataFrame, per_category: int = 200) -> DataFrame:
+    """Users who rank in the top ``per_category`` of some category by their
+    contribution to the overlap similarity, ``n / sqrt(sum of sqrt(n))``.
+
+    The per-category top-k is a window with a group limit, so a category
+    shared by most users is cut to ``per_category`` rows on the map side.
+    """
+    mass = vectors.groupBy("user_id").agg(F.sum(F.sqrt("n")).alias("mb"))
+    weighted = vectors.join(mass, "user_id").withColumn("w", F.col("n") / F.sqrt("mb"))
+    w = Window.partitionBy("category").orderBy(F.col("w").desc(), F.col("user_id"))
+    top = weighted.withColumn("r", F.row_number().over(w)).where(F.col("r") <= per_category)
+    return top.select("user_id").distinct()
+
+
+def approx_nearest_users(vectors: DataFrame, k: int = 10, per_category: int = 200) -> DataFrame:
+    """Every user's ``k`` most similar users, approximately.
+
+    Candidates are limited to the pool of users who are among the strongest
+    contributors to some category (``candidate_pool``); similarities to them
+    are exact.  The work is linear in users times pool size instead of
+    quadratic in users.
+    """
+    pool = vectors.join(candidate_pool(vectors, per_category), "user_id", "left_semi")
+    top = block_similarity(vectors, pool, k=k)
+    return top.select("user_id", "rank", "neighbor_id", "similarity")

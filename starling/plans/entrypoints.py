@@ -8,12 +8,15 @@ and return what they wrote.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.operators import ingest, neighbors, onboarding, ratings
+from starling.operators import als, ingest, neighbors, onboarding, ratings
 from starling.operators.similarity import block_similarity
-from starling.plans import feed
+from starling.plans import feed, jobs
+from starling.session import job_folder
 
 # ---------------------------------------------------------------- ingest
 
@@ -204,7 +207,180 @@ def neighbor_recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def all_users_nearest_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    vectors = _all_vectors(spark, data_dir)
-    top = block_similarity(vectors, vectors, k=10)
-    return top.select("user_id", "rank", "neighbor_id", "similarity")
+# ------------------------------------------------------------ written runs
+
+_INPUTS = ("reviews", "prompts", "answers")
+
+
+def _fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Identify an input by its files' paths, sizes and modification times."""
+    h = hashlib.md5()
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    for name in _INPUTS:
+        path = jvm.org.apache.hadoop.fs.Path(feed.table_path(data_dir, name))
+        fs = path.getFileSystem(conf)
+        qualified = fs.makeQualified(path)
+        h.update(str(qualified).encode())
+        if fs.exists(path):
+            summary = fs.getContentSummary(path)
+            h.update(f"{summary.getLength()}:{fs.getFileStatus(path).getModificationTime()}".encode())
+    return h.hexdigest()[:16]
+
+
+def run_for(spark: SparkSession, data_dir: str) -> jobs.Run:
+    """The run that holds the written tables for the input in ``data_dir``.
+
+    Queries over the same input share it: the first one writes the tables it
+    needs, later ones find them committed and read them.
+    """
+    fp = _fingerprint(spark, data_dir)
+    return jobs.Run(spark, job_folder(spark, "runs", fp), fp)
+
+
+def _ingested(spark: SparkSession, data_dir: str) -> jobs.Run:
+    run = run_for(spark, data_dir)
+    if not run.done("ratings", "quarantine", "catalog", "key_collisions", "product_conflicts"):
+        jobs.ingest_reviews(run, feed.reviews(spark, data_dir))
+    return run
+
+
+def _onboarded(spark: SparkSession, data_dir: str) -> jobs.Run:
+    run = _ingested(spark, data_dir)
+    if not run.done("normalized"):
+        jobs.onboard_new_users(run, feed.prompts(spark, data_dir), feed.answers(spark, data_dir))
+    return run
+
+
+def _trained(spark: SparkSession, data_dir: str) -> tuple[jobs.Run, object, DataFrame]:
+    run = _onboarded(spark, data_dir)
+    model, factors = jobs.train_als(run)
+    return run, model, factors
+
+
+def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingested(spark, data_dir).read("ratings")
+
+
+def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingested(spark, data_dir).read("catalog")
+
+
+def onboard_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _onboarded(spark, data_dir).read("normalized")
+
+
+def als_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, _, factors = _trained(spark, data_dir)
+    return factors
+
+
+def scoring_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    run, _, _ = _trained(spark, data_dir)
+    return als.scoring_pairs(run.read("split"))
+
+
+def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _onboarded(spark, data_dir)
+    jobs.evaluate_als(run)
+    return run.read("predictions")
+
+
+def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _onboarded(spark, data_dir)
+    jobs.evaluate_als(run)
+    return run.read("comparison")
+
+
+def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.evaluate_als(_onboarded(spark, data_dir))
+
+
+def als_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return jobs.evaluate_als(_onboarded(spark, data_dir))
+
+
+def als_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _onboarded(spark, data_dir)
+    if not run.done("als_recommendations"):
+        jobs.recommend_als(run)
+    return run.read("als_recommendations")
+
+
+def enrich_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _onboarded(spark, data_dir)
+    if not run.done("als_named_recommendations"):
+        jobs.recommend_als(run)
+    return run.read("als_named_recommendations")
+
+
+def als_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrich_recommendations(spark, data_dir)
+
+
+def als_recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
+    run, model, factors = _trained(spark, data_dir)
+    train = run.read("split").where(F.col("side") == "train")
+    return als.recommend_for_users(model, factors, jobs.new_users(run), k=10, exclude=train)
+
+
+def als_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    run, model, factors = _trained(spark, data_dir)
+    if not run.done("als_all_users"):
+        run.write(als.recommend_for_all_users(model, factors, k=10), "als_all_users")
+    return run.read("als_all_users")
+
+
+def als_planted_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return als.planted_quality(load_ratings(spark, data_dir), seed=42)
+
+
+def neighbor_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _onboarded(spark, data_dir)
+    if not run.done("neighbor_recommendations"):
+        jobs.recommend_neighbors(run)
+    return run.read("neighbor_recommendations")
+
+
+def all_users_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _onboarded(spark, data_dir)
+    if not run.done("neighbor_graph"):
+        jobs.all_users_nearest(run)
+    return run.read("neighbor_graph")
+
+
+def recommend_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = run_for(spark, data_dir)
+    return jobs.recommend_new_users(
+        run, feed.reviews(spark, data_dir), feed.prompts(spark, data_dir), feed.answers(spark, data_dir)
+    )
+
+
+def compare_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _onboarded(spark, data_dir)
+    if not run.done("als_recommendations"):
+        jobs.recommend_als(run)
+    if not run.done("neighbor_recommendations"):
+        jobs.recommend_neighbors(run)
+    return als.compare_lists(
+        jobs.new_users(run), run.read("als_recommendations"), run.read("neighbor_recommendations")
+    )
+
+
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from starling.operators.quality import data_quality_report as report
+
+    run = _ingested(spark, data_dir)
+    return report(
+        run.read("quarantine"),
+        run.read("key_collisions"),
+        run.read("product_conflicts"),
+        onboarding.validate_answers(feed.answers(spark, data_dir)),
+    )
+
+
+def approx_nearest_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _onboarded(spark, data_dir)
+    if not run.done("interest_vectors"):
+        jobs.recommend_neighbors(run)
+    return neighbors.approx_nearest_users(run.read("interest_vectors"), k=10)

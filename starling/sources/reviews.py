@@ -65,7 +65,8 @@ def read_reviews_csv(spark: SparkSession, path: str, multi_line: bool = True) ->
 
     The header must name the 24 columns (it is checked, not trusted blindly);
     a doubled quote inside a quoted field is one quote, and a quoted field may
-    span lines.  Nothing is trimmed or inferred.
+    span lines.  Nothing is trimmed or inferred.  An unquoted empty field is
+    null and a quoted empty field (``""``) is the empty string.
     """
     return conform_reviews(
         spark.read.schema(REVIEW_SCHEMA)
@@ -77,7 +78,9 @@ def read_reviews_csv(spark: SparkSession, path: str, multi_line: bool = True) ->
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("nullValue", None)
+        # Only an unquoted empty field yields the parser's null token; Spark
+        # would otherwise also turn a quoted empty string into null.
+        .option("nullValue", "\u0000")
         .csv(path)
     )
 
@@ -90,7 +93,6 @@ def write_reviews_csv(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
-        .option("quoteAll", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("emptyValue", '""')
