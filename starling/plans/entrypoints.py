@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.operators import als, ingest, neighbors, onboarding, ratings
-from starling.operators.similarity import block_similarity
 from starling.plans import feed, jobs
 from starling.session import job_folder
 
@@ -164,49 +163,6 @@ def user_interest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbors.user_interest_vectors(load_ratings(spark, data_dir), catalog(spark, data_dir))
 
 
-def _all_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Interest vectors over all ratings, new users' answers included."""
-    return neighbors.user_interest_vectors(append_ratings(spark, data_dir), catalog(spark, data_dir))
-
-
-def target_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return neighbors.target_user_vectors(_all_vectors(spark, data_dir), ingest_new_ratings(spark, data_dir))
-
-
-def user_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    vectors = _all_vectors(spark, data_dir)
-    targets = neighbors.target_user_vectors(vectors, ingest_new_ratings(spark, data_dir))
-    return neighbors.user_similarity(targets, vectors)
-
-
-def user_similarity_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
-    vectors = _all_vectors(spark, data_dir)
-    targets = neighbors.target_user_vectors(vectors, ingest_new_ratings(spark, data_dir))
-    return neighbors.user_similarity(targets, vectors, metric="cosine")
-
-
-def nearest_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    vectors = _all_vectors(spark, data_dir)
-    targets = neighbors.target_user_vectors(vectors, ingest_new_ratings(spark, data_dir))
-    return neighbors.nearest_users(targets, vectors, k=10)
-
-
-def neighbor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    all_ratings = append_ratings(spark, data_dir)
-    liked = ratings.liked_ratings(all_ratings)
-    return neighbors.neighbor_scores(nearest_users(spark, data_dir), liked, catalog(spark, data_dir))
-
-
-def neighbor_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return neighbors.neighbor_recommend(neighbor_scores(spark, data_dir), catalog(spark, data_dir))
-
-
-def neighbor_recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
-    return neighbors.neighbor_recommend_unseen(
-        neighbor_scores(spark, data_dir), append_ratings(spark, data_dir), catalog(spark, data_dir)
-    )
-
-
 # ------------------------------------------------------------ written runs
 
 _INPUTS = ("reviews", "prompts", "answers")
@@ -336,14 +292,11 @@ def als_planted_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neighbor_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _onboarded(spark, data_dir)
-    if not run.done("neighbor_recommendations"):
-        jobs.recommend_neighbors(run)
-    return run.read("neighbor_recommendations")
+    return _neighbor_run(spark, data_dir).read("neighbor_recommendations")
 
 
 def all_users_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = _onboarded(spark, data_dir)
+    run = _neighbor_run(spark, data_dir)
     if not run.done("neighbor_graph"):
         jobs.all_users_nearest(run)
     return run.read("neighbor_graph")
@@ -379,8 +332,52 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_nearest_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def _neighbor_run(spark: SparkSession, data_dir: str) -> jobs.Run:
+    """The run after the neighbourhood job: vectors, neighbours, scores and
+    recommendations over all ratings, new users' answers included."""
     run = _onboarded(spark, data_dir)
-    if not run.done("interest_vectors"):
+    if not run.done("interest_vectors", "neighbors", "neighbor_scores", "neighbor_recommendations"):
         jobs.recommend_neighbors(run)
-    return neighbors.approx_nearest_users(run.read("interest_vectors"), k=10)
+    return run
+
+
+def target_user_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _neighbor_run(spark, data_dir)
+    return neighbors.target_user_vectors(run.read("interest_vectors"), jobs.new_users(run))
+
+
+def _similarity(spark: SparkSession, data_dir: str, metric: str) -> DataFrame:
+    run = _neighbor_run(spark, data_dir)
+    vectors = run.read("interest_vectors")
+    targets = neighbors.target_user_vectors(vectors, jobs.new_users(run))
+    return neighbors.user_similarity(targets, vectors, metric=metric)
+
+
+def user_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _similarity(spark, data_dir, "overlap")
+
+
+def user_similarity_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _similarity(spark, data_dir, "cosine")
+
+
+def nearest_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _neighbor_run(spark, data_dir).read("neighbors")
+
+
+def neighbor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _neighbor_run(spark, data_dir).read("neighbor_scores")
+
+
+def neighbor_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _neighbor_run(spark, data_dir).read("neighbor_recommendations")
+
+
+def neighbor_recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _neighbor_run(spark, data_dir)
+    all_ratings = ratings.append_ratings(run.read("ratings"), jobs.stored_new_ratings(run))
+    return neighbors.neighbor_recommend_unseen(run.read("neighbor_scores"), all_ratings, run.read("catalog"))
+
+
+def approx_nearest_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return neighbors.approx_nearest_users(_neighbor_run(spark, data_dir).read("interest_vectors"), k=10)
