@@ -170,7 +170,8 @@ def planted_quality(ratings: DataFrame, seed: int = 42, min_support: int = 5, **
     """Fit ALS to the planted pattern (80/20 by pair, as ``train_test_split``) and
     report the held-out RMSE over pairs whose user and product each have at
     least ``min_support`` training pairs."""
-    planted = planted_ratings(ratings)
+    # Checkpointed: the split, the fit and the evaluation all read it.
+    planted = planted_ratings(ratings).checkpoint()
     side = pair_fraction(seed, "user_id", "product_id") < 0.8
     train = planted.where(side)
     test = planted.where(~side)

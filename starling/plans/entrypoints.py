@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from starling.operators import als, ingest, neighbors, onboarding, ratings
 from starling.plans import feed, jobs
-from starling.session import job_folder
+from starling.session import checkpoint_root, job_folder
 
 # ---------------------------------------------------------------- ingest
 
@@ -288,7 +288,8 @@ def als_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_planted_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    return als.planted_quality(load_ratings(spark, data_dir), seed=42)
+    checkpoint_root(spark)
+    return als.planted_quality(_ingested(spark, data_dir).read("ratings"), seed=42)
 
 
 def neighbor_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
