@@ -85,3 +85,73 @@ def test_unseen_recommendations_exclude_training_products(fitted, spark):
     targets = onboarding.ingest_new_ratings(E.feed.prompts(spark, path), E.feed.answers(spark, path))
     recs = als.recommend_for_users(model, factors, targets, k=10, exclude=train)
     assert recs.join(train, ["user_id", "product_id"], "left_semi").count() == 0
+
+
+def test_holdout_rmse_matches_numpy(fitted):
+    _, split, _, factors = fitted
+    comparison = als.actual_vs_predicted(split, als.predict_pairs(als.scoring_pairs(split), factors))
+    rows = comparison.collect()
+    actual = np.array([r.actual for r in rows])
+    pred = np.array([r.prediction for r in rows])
+    got = als.holdout_rmse(comparison).first()
+    assert got.n_test == len(rows)
+    assert got.rmse == pytest.approx(float(np.sqrt(np.mean((actual - pred) ** 2))), rel=1e-9)
+    assert got.baseline_rmse == pytest.approx(float(np.sqrt(np.mean((actual - 1.0) ** 2))), rel=1e-9)
+
+
+def test_all_user_recommendations_match_brute_force(fitted):
+    _, _, model, factors = fitted
+    users, items = _vectors(factors, "user"), _vectors(factors, "product")
+    recs = als.recommend_for_all_users(model, factors, k=10).collect()
+    ids = np.array(sorted(items))
+    mat = np.stack([items[i] for i in ids])
+    seen = {}
+    for r in recs:
+        seen.setdefault(r.user_id, []).append(r)
+    assert set(seen) == set(users)
+    for u, rows in seen.items():
+        scores = mat @ users[u]
+        best = np.sort(scores)[::-1][: len(rows)]
+        got = sorted((r.score for r in rows), reverse=True)
+        assert np.allclose(got, best, rtol=0, atol=1e-6)
+
+
+def test_fold_in_solves_the_user_step(spark, fitted):
+    from starling.operators.fold_in import fold_in_users
+
+    _, split, _, factors = fitted
+    items = factors.where(F.col("kind") == "product").select(F.col("id").alias("product_id"), "features")
+    train = split.where(F.col("side") == "train").select("user_id", "product_id", "normalized")
+    some = train.select("user_id").distinct().orderBy("user_id").limit(5)
+    rows = train.join(some, "user_id", "left_semi").cache()
+    folded = {r.user_id: np.array(r.features) for r in fold_in_users(rows, items).collect()}
+    item_vec = {r.product_id: np.array(r.features, dtype=np.float64) for r in items.collect()}
+    by_user = {}
+    for r in rows.collect():
+        if r.product_id in item_vec:
+            by_user.setdefault(r.user_id, []).append((item_vec[r.product_id], r.normalized))
+    for u, obs in by_user.items():
+        y = np.stack([o[0] for o in obs])
+        b = np.array([o[1] for o in obs])
+        x = np.linalg.solve(y.T @ y + 0.01 * len(obs) * np.eye(4), y.T @ b)
+        assert np.allclose(folded[u], x, rtol=1e-4, atol=1e-5)
+
+
+def test_blocked_top_products_match_brute_force(spark):
+    from starling.operators.fold_in import top_products_by_dot
+
+    rng = np.random.default_rng(7)
+    users = [(i, [float(x) for x in rng.normal(size=4)]) for i in range(30)]
+    # Made-up product factors; products 100 and 101 share a vector to test ties.
+    items = [(100 + j, [float(x) for x in rng.normal(size=4)]) for j in range(60)]
+    items[1] = (101, items[0][1])
+    u = spark.createDataFrame(users, "user_id int, features array<float>")
+    i = spark.createDataFrame(items, "product_id int, features array<float>")
+    got = top_products_by_dot(u, i, k=5, block_rows=16).collect()
+    imat = np.array([np.float32(v) for _, v in items], dtype=np.float64)
+    ids = np.array([p for p, _ in items])
+    for uid, vec in users:
+        scores = imat @ np.array(np.float32(vec), dtype=np.float64)
+        order = sorted(range(len(ids)), key=lambda j: (-scores[j], ids[j]))[:5]
+        mine = sorted((r for r in got if r.user_id == uid), key=lambda r: r.rank)
+        assert [r.product_id for r in mine] == [int(ids[j]) for j in order]

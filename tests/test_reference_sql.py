@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from starling.operators import ingest_sql, neighbors_sql, onboarding_sql, ratings_sql
+from starling.operators import ingest_sql, neighbors_sql, onboarding_sql, quality_sql, ratings_sql
 from starling.plans import entrypoints as E
 from tests.helpers import bag
 
@@ -45,6 +45,8 @@ CASES = [
     (E.neighbor_scores, neighbors_sql.NEIGHBOR_SCORES_SQL),
     (E.neighbor_recommend, neighbors_sql.NEIGHBOR_RECOMMEND_SQL),
     (E.neighbor_recommend_unseen, neighbors_sql.NEIGHBOR_RECOMMEND_UNSEEN_SQL),
+    (E.all_users_nearest, neighbors_sql.ALL_USERS_NEAREST_SQL),
+    (E.data_quality_report, quality_sql.DATA_QUALITY_REPORT_SQL),
 ]
 
 
