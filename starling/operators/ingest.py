@@ -43,9 +43,18 @@ def parse_reviews(
     )
 
 
-def load_ratings(reviews: DataFrame, user_col: str = "id") -> DataFrame:
-    """One ``(user_id, product_id, rating)`` per usable review; duplicates kept."""
+def load_ratings(reviews: DataFrame, user_col: str = "id", strict: bool = False) -> DataFrame:
+    """One ``(user_id, product_id, rating)`` per usable review; duplicates kept.
+
+    ``user_col`` names the user key column (``id`` by default; the reviewer's
+    display name ``review_username`` is the alternative).  With ``strict``,
+    any unusable row raises instead of being left out (this runs one count).
+    """
     parsed = parse_reviews(reviews.select(user_col, "asins", "review_rating"), user_col=user_col)
+    if strict:
+        bad = parsed.where(F.col("reason").isNotNull()).groupBy("reason").count().collect()
+        if bad:
+            raise ValueError(f"unusable review rows: {sorted((r['reason'], r['count']) for r in bad)}")
     return parsed.where(F.col("reason").isNull()).select("user_id", "product_id", "rating")
 
 

@@ -63,14 +63,24 @@ def user_similarity(target_vectors: DataFrame, vectors: DataFrame, metric: str =
     return block_similarity(target_vectors, vectors, metric=metric, k=None)
 
 
-def nearest_users(target_vectors: DataFrame, vectors: DataFrame, k: int = 10, metric: str = "overlap") -> DataFrame:
-    """Each target's ``k`` most similar users (self eligible), ranked from 1.
+def nearest_users(
+    target_vectors: DataFrame, vectors: DataFrame, k: int = 10, metric: str = "overlap", include_self: bool = True
+) -> DataFrame:
+    """Each target's ``k`` most similar users, ranked from 1.
 
     Ranked by similarity rounded to 6 places, then smaller ``neighbor_id``;
     similarity is reported unrounded.  Zero-similarity users carry no weight
-    and are omitted.
+    and are omitted.  The target itself is eligible unless ``include_self``
+    is false (it is not forced in either way).
     """
-    top = block_similarity(target_vectors, vectors, metric=metric, k=k)
+    candidates = vectors
+    if not include_self:
+        top = block_similarity(target_vectors, candidates, metric=metric, k=k + 1)
+        top = top.where(F.col("user_id") != F.col("neighbor_id"))
+        w = Window.partitionBy("user_id").orderBy(F.col("rank"))
+        top = top.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    else:
+        top = block_similarity(target_vectors, candidates, metric=metric, k=k)
     return top.select("user_id", "rank", "neighbor_id", "similarity")
 
 

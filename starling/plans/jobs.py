@@ -110,9 +110,17 @@ def _model(run: Run, seed: int) -> ALSModel:
     return ALSModel.load(folder)
 
 
-def train_als(run: Run, seed: int = 42) -> tuple[ALSModel, DataFrame]:
-    """Split the normalized ratings, fit ALS and write the model and factor tables."""
-    run.write(ratings.train_test_split(run.read("normalized"), seed=seed), "split")
+def train_als(run: Run, seed: int = 42, dedupe_splits: bool = False) -> tuple[ALSModel, DataFrame]:
+    """Split the normalized ratings, fit ALS and write the model and factor tables.
+
+    With ``dedupe_splits``, repeated identical ratings are removed within each
+    side of the split before training and evaluation (off by default: the
+    fit sees every rating row).
+    """
+    split = ratings.train_test_split(run.read("normalized"), seed=seed)
+    if dedupe_splits:
+        split = split.dropDuplicates(["user_id", "product_id", "rating", "side"])
+    run.write(split, "split")
     model = _model(run, seed)
     factors = run.write(als.factor_table(model), "factors")
     return model, factors

@@ -146,3 +146,16 @@ def test_hash_collisions_are_reported(spark):
     assert [(c.role, c.key, c.n_texts, c.texts) for c in col] == [("user", 2112, 2, ["Aa", "BB"])]
     merged = ingest.load_ratings(feed).select(java_string_hash(F.lit("Aa")).alias("k"), "user_id").distinct().collect()
     assert len(merged) == 1 and merged[0].user_id == 2112
+
+
+def test_strict_ingest_raises_on_unusable_rows(spark):
+    feed = review_rows(spark, [{"id": "u1", "asins": "A1", "review_rating": "five"}])
+    with pytest.raises(ValueError, match="not a number"):
+        ingest.load_ratings(feed, strict=True)
+
+
+def test_nearest_users_without_self(tables):
+    _, _, vec = tables
+    target = vec.where(F.col("user_id") == U["u1"])
+    near = neighbors.nearest_users(target, vec, k=2, include_self=False).orderBy("rank").collect()
+    assert [(x.rank, x.neighbor_id) for x in near] == [(1, U["u2"]), (2, U["u4"])]
