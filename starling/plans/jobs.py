@@ -10,6 +10,7 @@ each other through these written tables, which also cuts long lineages.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALSModel
@@ -22,6 +23,15 @@ from starling.plans import tables
 RATING_SCHEMA = "user_id int, product_id int, rating double"
 
 
+def together(*steps):
+    """Run independent steps (functions of no arguments) in threads; return their results."""
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 @dataclass(frozen=True)
 class Run:
     """Where one run's tables live: ``out_dir/<table>/<run_id>-<attempt>``."""
@@ -37,6 +47,14 @@ class Run:
         tables.write_version(df, self.table(name), self.run_id)
         return self.read(name)
 
+    def write_all(self, named: dict[str, DataFrame]) -> None:
+        """Write independent tables as concurrent Spark jobs.
+
+        Each write is its own job; submitting them together lets small jobs
+        share the executors instead of running one after another.
+        """
+        together(*[(lambda df=df, n=n: self.write(df, n)) for n, df in named.items()])
+
     def read(self, name: str) -> DataFrame:
         return tables.read_latest(self.spark, self.table(name), self.run_id)
 
@@ -53,11 +71,13 @@ def ingest_reviews(run: Run, reviews: DataFrame) -> DataFrame:
     Every input row lands in exactly one of ``ratings`` and ``quarantine``.
     Returns the rating table.
     """
-    run.write(ingest.load_ratings(reviews), "ratings")
-    run.write(ingest.review_quarantine(reviews), "quarantine")
-    run.write(ingest.load_products(reviews), "catalog")
-    run.write(ingest.key_collisions(ingest.surrogate_keys(reviews)), "key_collisions")
-    run.write(ingest.product_conflicts(ingest.distinct_products(reviews)), "product_conflicts")
+    run.write_all({
+        "ratings": ingest.load_ratings(reviews),
+        "quarantine": ingest.review_quarantine(reviews),
+        "catalog": ingest.load_products(reviews),
+        "key_collisions": ingest.key_collisions(ingest.surrogate_keys(reviews)),
+        "product_conflicts": ingest.product_conflicts(ingest.distinct_products(reviews)),
+    })
     return run.read("ratings")
 
 
@@ -185,10 +205,14 @@ def recommend_new_users(
         ingest_reviews(run, reviews)
     if not run.done("normalized"):
         onboard_new_users(run, prompts, answers)
+    # The two recommenders only share their inputs, so they run side by side.
+    steps = []
     if not run.done("als_named_recommendations"):
-        recommend_als(run, seed)
+        steps.append(lambda: recommend_als(run, seed))
     if not run.done("neighbor_recommendations"):
-        recommend_neighbors(run)
+        steps.append(lambda: recommend_neighbors(run))
+    if steps:
+        together(*steps)
     als_rows = run.read("als_named_recommendations").select(
         F.lit("als").alias("method"), "user_id", "rank", "product_id", "name", "score"
     )
