@@ -130,25 +130,27 @@ def recommend_for_users(
 ) -> DataFrame:
     """Top ``k`` products by factor score for each target user with factors.
 
-    Candidates come from Spark's blocked top-k (``recommendForUserSubset``);
-    with ``exclude`` (rows of ``user_id, product_id`` already seen), each user
+    Candidates come from Spark's blocked top-k (``recommendForUserSubset``,
+    twice ``k`` of them, re-ranked by the double-precision score); with ``exclude`` (rows of ``user_id, product_id`` already seen), each user
     fetches ``k`` plus the largest seen count among targets, so ``k`` unseen
     products remain whenever they exist.  Ties rank by smaller product id.
     """
     users = targets.select("user_id").distinct()
-    fetch = k
+    # Spark's top-k ranks by float scores; fetching twice as many candidates
+    # and re-ranking them in double keeps near-ties at the boundary exact.
+    fetch = 2 * k
     seen = None
     if exclude is not None:
         seen = exclude.select("user_id", "product_id").join(users, "user_id", "left_semi").distinct()
         most = seen.groupBy("user_id").count().agg(F.max("count")).first()[0]
-        fetch = k + int(most or 0)
+        fetch = 2 * k + int(most or 0)
     recs = model.recommendForUserSubset(users, fetch)
     return _rank_scored(_explode_recs(recs), factors, k, seen)
 
 
 def recommend_for_all_users(model: ALSModel, factors: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` products for every user with factors, for serving."""
-    return _rank_scored(_explode_recs(model.recommendForAllUsers(k)), factors, k, None)
+    return _rank_scored(_explode_recs(model.recommendForAllUsers(2 * k)), factors, k, None)
 
 
 def enrich_recommendations(recs: DataFrame, catalog: DataFrame) -> DataFrame:
