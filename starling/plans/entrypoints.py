@@ -8,7 +8,9 @@ and return what they wrote.
 
 from __future__ import annotations
 
+import functools
 import hashlib
+import pathlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -168,9 +170,21 @@ def user_interest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 _INPUTS = ("reviews", "prompts", "answers")
 
 
-def _fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Identify an input by its files' paths, sizes and modification times."""
+@functools.lru_cache(maxsize=1)
+def _code_digest() -> str:
+    """A digest of this package's source, so tables written by other code are not reused."""
     h = hashlib.md5()
+    root = pathlib.Path(__file__).resolve().parent.parent
+    for path in sorted(root.rglob("*.py")):
+        h.update(str(path.relative_to(root)).encode())
+        h.update(path.read_bytes())
+    return h.hexdigest()
+
+
+def _fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Identify an input by its files' paths, sizes and modification times,
+    together with the code that computes from it."""
+    h = hashlib.md5(_code_digest().encode())
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     for name in _INPUTS:
