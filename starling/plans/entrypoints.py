@@ -59,7 +59,7 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.product_categories(catalog(spark, data_dir))
+    return ingest.product_categories(_catalog(spark, data_dir))
 
 
 def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,30 +71,41 @@ def product_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.preview_rows(load_ratings(spark, data_dir))
+    return ingest.preview_rows(_ratings(spark, data_dir))
 
 
 # ---------------------------------------------------------------- ratings
 
 
+def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating table the ingest job wrote for this input (written on first use)."""
+    return _ingested(spark, data_dir).read("ratings")
+
+
+def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog the ingest job wrote for this input (written on first use)."""
+    return _ingested(spark, data_dir).read("catalog")
+
+
+
 def distinct_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ratings.distinct_ratings(load_ratings(spark, data_dir))
+    return ratings.distinct_ratings(_ratings(spark, data_dir))
 
 
 def user_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ratings.user_mean_rating(load_ratings(spark, data_dir))
+    return ratings.user_mean_rating(_ratings(spark, data_dir))
 
 
 def user_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ratings.user_rating_history(load_ratings(spark, data_dir))
+    return ratings.user_rating_history(_ratings(spark, data_dir))
 
 
 def normalize_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ratings.normalize_ratings(load_ratings(spark, data_dir))
+    return ratings.normalize_ratings(_ratings(spark, data_dir))
 
 
 def liked_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ratings.liked_ratings(load_ratings(spark, data_dir))
+    return ratings.liked_ratings(_ratings(spark, data_dir))
 
 
 # ---------------------------------------------------------------- onboarding
@@ -109,11 +120,11 @@ def ingest_new_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ratings.append_ratings(load_ratings(spark, data_dir), ingest_new_ratings(spark, data_dir))
+    return ratings.append_ratings(_ratings(spark, data_dir), ingest_new_ratings(spark, data_dir))
 
 
 def product_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return onboarding.product_rating_counts(load_ratings(spark, data_dir))
+    return onboarding.product_rating_counts(_ratings(spark, data_dir))
 
 
 def most_rated_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +132,7 @@ def most_rated_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attach_product_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return onboarding.attach_product_names(most_rated_products(spark, data_dir), catalog(spark, data_dir))
+    return onboarding.attach_product_names(most_rated_products(spark, data_dir), _catalog(spark, data_dir))
 
 
 def sample_popular_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +140,7 @@ def sample_popular_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_most_rated_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return onboarding.approx_most_rated_products(load_ratings(spark, data_dir))
+    return onboarding.approx_most_rated_products(_ratings(spark, data_dir))
 
 
 def normalized_with_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +156,8 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _liked_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    liked = ratings.liked_ratings(load_ratings(spark, data_dir))
-    return neighbors.liked_product_categories(liked, catalog(spark, data_dir))
+    liked = ratings.liked_ratings(_ratings(spark, data_dir))
+    return neighbors.liked_product_categories(liked, _catalog(spark, data_dir))
 
 
 def liked_product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +173,7 @@ def explode_interests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_interest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return neighbors.user_interest_vectors(load_ratings(spark, data_dir), catalog(spark, data_dir))
+    return neighbors.user_interest_vectors(_ratings(spark, data_dir), _catalog(spark, data_dir))
 
 
 # ------------------------------------------------------------ written runs
