@@ -40,6 +40,11 @@ class Run:
     out_dir: str
     run_id: str
 
+    @classmethod
+    def new(cls, spark: SparkSession, out_dir: str) -> "Run":
+        """A run with a fresh id: its tables replace earlier runs' for readers."""
+        return cls(spark, out_dir, tables.new_run_id())
+
     def table(self, name: str) -> str:
         return f"{self.out_dir.rstrip('/')}/{name}"
 

@@ -63,3 +63,13 @@ def test_same_rows_with_other_partitionings(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert got == expected
+
+
+def test_scale_settings_grow_with_input():
+    from starling.session import scale_settings
+
+    small = scale_settings(10 * 1024**3)
+    large = scale_settings(100 * 1024**4)
+    assert int(small["spark.sql.shuffle.partitions"]) == 200
+    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
