@@ -71,5 +71,6 @@ def test_scale_settings_grow_with_input():
     small = scale_settings(10 * 1024**3)
     large = scale_settings(100 * 1024**4)
     assert int(small["spark.sql.shuffle.partitions"]) == 200
-    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert int(large["spark.sql.shuffle.partitions"]) == 200_000
+    assert int(scale_settings(1024**4)["spark.sql.shuffle.partitions"]) == 4096
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
