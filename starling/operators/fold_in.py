@@ -88,7 +88,13 @@ def top_products_by_dot(users: DataFrame, items: DataFrame, k: int = 10, block_r
                              "product_id": idf["product_id"].to_numpy()[cols].astype(np.int32),
                              "score": scores[rows, cols]})
 
-    scored = u.groupBy("ub", "ib").cogroup(i.groupBy("ub", "ib")).applyInPandas(kernel, schema)
+    # One task per block pair: an explicit count is not merged by adaptive execution.
+    pairs = ub * ib
+    scored = (
+        u.repartition(pairs, "ub", "ib").groupBy("ub", "ib")
+        .cogroup(i.repartition(pairs, "ub", "ib").groupBy("ub", "ib"))
+        .applyInPandas(kernel, schema)
+    )
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("product_id"))
     return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         "user_id", "rank", "product_id", "score")
