@@ -132,7 +132,9 @@ def _model(run: Run, seed: int) -> ALSModel:
     # Spark writes the item factors last, so their commit marker only
     # exists once the whole model is saved.
     model.save(folder)
-    return ALSModel.load(folder)
+    # If another writer saved this run's model too, everyone uses the same
+    # (first committed) one, so factors and recommendations always agree.
+    return ALSModel.load(tables.committed_versions(run.spark, table, marker=marker)[run.run_id])
 
 
 def train_als(run: Run, seed: int = 42, dedupe_splits: bool = False) -> tuple[ALSModel, DataFrame]:
