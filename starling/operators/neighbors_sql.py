@@ -38,13 +38,13 @@ _ALL = (
     "GROUP BY user_id, category), "
     "targets AS (SELECT DISTINCT user_id FROM new_ratings), "
     "tvec AS (SELECT * FROM vec WHERE user_id IN (SELECT user_id FROM targets)), "
-    "mass_b AS (SELECT user_id, sum(sqrt(n)) AS mb, sqrt(sum(n * n)) AS norm FROM vec GROUP BY user_id), "
-    "norm_a AS (SELECT user_id, sqrt(sum(n * n)) AS norm FROM tvec GROUP BY user_id), "
+    "mass_b AS (SELECT user_id, sum(sqrt(n)) AS mb, sum(n * n) AS sq FROM vec GROUP BY user_id), "
+    "norm_a AS (SELECT user_id, sum(n * n) AS sq FROM tvec GROUP BY user_id), "
     "shared AS (SELECT a.user_id, b.user_id AS neighbor_id, sum(a.n * b.n) AS dot, sum(sqrt(a.n)) AS ma "
     "FROM tvec a JOIN vec b ON a.category = b.category GROUP BY a.user_id, b.user_id), "
     "sim AS (SELECT s.user_id, s.neighbor_id, CASE WHEN s.ma = 0 OR mb.mb = 0 THEN 0 "
     "ELSE s.dot / (sqrt(s.ma) * sqrt(mb.mb)) END AS similarity FROM shared s JOIN mass_b mb ON mb.user_id = s.neighbor_id), "
-    "cos AS (SELECT s.user_id, s.neighbor_id, s.dot / (na.norm * nb.norm) AS similarity FROM shared s "
+    "cos AS (SELECT s.user_id, s.neighbor_id, s.dot / sqrt(na.sq * nb.sq) AS similarity FROM shared s "
     "JOIN norm_a na ON na.user_id = s.user_id JOIN mass_b nb ON nb.user_id = s.neighbor_id), "
     "nearest AS (SELECT * FROM (SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id "
     "ORDER BY round(similarity, 6) DESC, neighbor_id) AS INTEGER) AS rank, neighbor_id, similarity "

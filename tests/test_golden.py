@@ -106,8 +106,11 @@ def test_overlap_similarity_matrix(tables):
 def test_cosine_row(tables):
     _, _, vec = tables
     target = vec.where(F.col("user_id") == U["u1"])
-    got = {s.neighbor_id: round(s.similarity, 6) for s in neighbors.user_similarity(target, vec, "cosine").collect()}
+    rows = neighbors.user_similarity(target, vec, "cosine").collect()
+    got = {s.neighbor_id: round(s.similarity, 6) for s in rows}
     assert got == {U["u1"]: 1.0, U["u2"]: 0.94388, U["u4"]: 0.948683}
+    assert [s.similarity for s in rows if s.neighbor_id == U["u1"]] == [1.0]
+    assert max(s.similarity for s in rows) <= 1.0
 
 
 @pytest.mark.parametrize(
