@@ -123,9 +123,9 @@ def _model(run: Run, seed: int) -> ALSModel:
     """Fit ALS on the training side, or load this run's saved model."""
     table = run.table("als_model")
     marker = "itemFactors/_SUCCESS"
-    done = tables.committed_versions(run.spark, table, marker=marker)
-    if run.run_id in done:
-        return ALSModel.load(done[run.run_id])
+    done = tables.committed_folder(run.spark, table, run.run_id, marker=marker)
+    if done is not None:
+        return ALSModel.load(done)
     split = run.read("split")
     model = als.fit_als(split.where(F.col("side") == "train"), seed=seed)
     folder = tables.new_attempt_folder(table, run.run_id)
@@ -134,7 +134,7 @@ def _model(run: Run, seed: int) -> ALSModel:
     model.save(folder)
     # If another writer saved this run's model too, everyone uses the same
     # (first committed) one, so factors and recommendations always agree.
-    return ALSModel.load(tables.committed_versions(run.spark, table, marker=marker)[run.run_id])
+    return ALSModel.load(tables.committed_folder(run.spark, table, run.run_id, marker=marker))
 
 
 def train_als(run: Run, seed: int = 42, dedupe_splits: bool = False) -> tuple[ALSModel, DataFrame]:

@@ -56,16 +56,35 @@ def committed_versions(spark: SparkSession, table: str, marker: str = "_SUCCESS"
     return found
 
 
+def committed_folder(spark: SparkSession, table: str, version: str, marker: str = "_SUCCESS") -> str | None:
+    """The committed attempt folder of one version, or None.
+
+    Looks only at that version's attempt folders (a glob), so the cost does
+    not grow with the number of versions the table holds.
+    """
+    fs, hpath = _fs(spark, f"{table}/{version}-*")
+    statuses = fs.globStatus(hpath)
+    if statuses is None:
+        return None
+    for name in sorted(str(st.getPath().getName()) for st in statuses if st.isDirectory()):
+        if name.rpartition("-")[0] != version:
+            continue
+        folder = f"{table}/{name}"
+        if _has_success(spark, folder, marker):
+            return folder
+    return None
+
+
 def is_committed(spark: SparkSession, table: str, version: str) -> bool:
-    return version in committed_versions(spark, table)
+    return committed_folder(spark, table, version) is not None
 
 
 def write_version(df: DataFrame, table: str, version: str, partition_by: list[str] | None = None) -> str:
     """Write ``df`` as ``version`` of ``table`` unless that version is already committed."""
     spark = df.sparkSession
-    done = committed_versions(spark, table)
-    if version in done:
-        return done[version]
+    done = committed_folder(spark, table, version)
+    if done is not None:
+        return done
     folder = new_attempt_folder(table, version)
     writer = df.write.mode("errorifexists")
     if partition_by:
@@ -81,12 +100,15 @@ def new_attempt_folder(table: str, version: str) -> str:
 
 def read_latest(spark: SparkSession, table: str, version: str | None = None) -> DataFrame:
     """The newest committed version of ``table`` (or the given one)."""
+    if version is not None:
+        folder = committed_folder(spark, table, version)
+        if folder is None:
+            raise FileNotFoundError(f"version {version} of {table} is not committed")
+        return spark.read.parquet(folder)
     done = committed_versions(spark, table)
     if not done:
         raise FileNotFoundError(f"no committed version of {table}")
-    if version is None:
-        version = max(done)
-    return spark.read.parquet(done[version])
+    return spark.read.parquet(done[max(done)])
 
 
 def read_all(spark: SparkSession, table: str, schema: str) -> DataFrame:
