@@ -37,7 +37,8 @@ def _merge_winners(batch: DataFrame, prompts: DataFrame, out_dir: str, batch_id:
     spark = batch.sparkSession
     table = f"{out_dir}/answer_winners"
     version = sinks.batch_version(batch_id)
-    if tables.is_committed(spark, table, version):
+    # A batch is done once its marker version is written, after every bucket.
+    if tables.is_committed(spark, f"{out_dir}/answer_batches", version):
         return False
     chk = answer_check("answer")
     checked = batch.select(
@@ -47,21 +48,19 @@ def _merge_winners(batch: DataFrame, prompts: DataFrame, out_dir: str, batch_id:
     sinks.append_batch(rejected, f"{out_dir}/rejected_answers", batch_id)
     valid = checked.where(F.col("reason").isNull()).join(prompts.select("id", "asins"), ["id", "asins"], "left_semi")
     fresh = valid.select("id", "asins", F.struct("answered_at", "answer_id", "value").alias("best"))
-    done = tables.committed_versions(spark, table)
-    earlier = sorted(v for v in done if v < version)
-    if earlier:
-        fresh = spark.read.parquet(done[earlier[-1]]).unionByName(fresh)
-    merged = fresh.groupBy("id", "asins").agg(F.min("best").alias("best"))
-    tables.write_version(merged, table, version)
+
+    def keep_earliest(current, new):
+        rows = new if current is None else current.unionByName(new)
+        return rows.groupBy("id", "asins").agg(F.min("best").alias("best"))
+
+    sinks.merge_batch(fresh, table, ["id", "asins"], batch_id, keep_earliest)
+    tables.write_version(batch.sparkSession.range(0), f"{out_dir}/answer_batches", version)
     return True
 
 
 def current_new_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
     """New users' ratings as of the last committed batch."""
-    table = f"{out_dir}/answer_winners"
-    if not tables.committed_versions(spark, table):
-        return spark.createDataFrame([], "user_id int, product_id int, rating double")
-    winners = tables.read_latest(spark, table)
+    winners = sinks.read_upserted(spark, f"{out_dir}/answer_winners", WINNER_SCHEMA)
     return winners.select(
         java_string_hash("id").alias("user_id"),
         java_string_hash("asins").alias("product_id"),

@@ -9,9 +9,11 @@ and restarts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starling.plans import tables
+from starling.plans.jobs import together
 
 
 def batch_version(batch_id: int) -> str:
@@ -23,25 +25,66 @@ def append_batch(df: DataFrame, table: str, batch_id: int) -> None:
     tables.write_version(df, table, batch_version(batch_id))
 
 
-def upsert_batch(changes: DataFrame, table: str, keys: list[str], batch_id: int) -> None:
-    """Replace the rows of ``keys`` present in ``changes`` and insert new keys.
+def _bucket(keys: list[str], buckets: int):
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
 
-    The merged table is written as a new version (copy on write); the rows
-    of ``changes`` are the current values of their keys.
+
+def merge_batch(changes: DataFrame, table: str, keys: list[str], batch_id: int, combine, buckets: int = 16) -> None:
+    """Fold a micro-batch into a keyed table, rewriting only the touched buckets.
+
+    The table is split into ``buckets`` hash buckets of the key, each its own
+    versioned table (``<table>/bucket=<b>``).  For every bucket that the
+    batch's keys fall in, ``combine(current_rows, batch_rows)`` gives the
+    bucket's new rows, written as its next version (copy on write); a small
+    batch therefore costs a few buckets, not the whole table.  A replayed
+    batch finds its bucket versions committed and skips them.
     """
     version = batch_version(batch_id)
     spark = changes.sparkSession
-    if tables.is_committed(spark, table, version):
-        return
-    done = tables.committed_versions(spark, table)
-    earlier = sorted(v for v in done if v < version)
-    if earlier:
-        current = spark.read.parquet(done[earlier[-1]])
-        kept = current.join(changes.select(*keys), keys, "left_anti")
-        merged = kept.unionByName(changes.select(*current.columns))
-    else:
-        merged = changes
-    tables.write_version(merged, table, version)
+    tagged = changes.withColumn("_bucket", _bucket(keys, buckets)).persist()
+    # At most ``buckets`` small integers come back to the driver.
+    touched = sorted(r[0] for r in tagged.select("_bucket").distinct().collect())
+
+    def rewrite(b: int) -> None:
+        part = f"{table}/bucket={b:03d}"
+        if tables.is_committed(spark, part, version):
+            return
+        mine = tagged.where(F.col("_bucket") == b).drop("_bucket")
+        done = tables.committed_versions(spark, part)
+        earlier = sorted(v for v in done if v < version)
+        current = spark.read.parquet(done[earlier[-1]]) if earlier else None
+        tables.write_version(combine(current, mine), part, version)
+
+    if touched:
+        together(*[(lambda b=b: rewrite(b)) for b in touched])
+    tagged.unpersist()
+
+
+def upsert_batch(changes: DataFrame, table: str, keys: list[str], batch_id: int, buckets: int = 16) -> None:
+    """Replace the rows of ``keys`` present in ``changes`` and insert new keys;
+    the rows of ``changes`` are the current values of their keys."""
+
+    def replace(current, new):
+        if current is None:
+            return new
+        kept = current.join(new.select(*keys), keys, "left_anti")
+        return kept.unionByName(new.select(*current.columns))
+
+    merge_batch(changes, table, keys, batch_id, replace, buckets)
+
+
+def read_upserted(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The current rows of an upsert table: the newest version of every bucket."""
+    fs, hpath = tables._fs(spark, f"{table}/bucket=*")
+    statuses = fs.globStatus(hpath) or []
+    folders = []
+    for st in statuses:
+        done = tables.committed_versions(spark, str(st.getPath()))
+        if done:
+            folders.append(done[max(done)])
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
 
 
 def replace_batch(df: DataFrame, table: str, batch_id: int) -> None:
