@@ -2,7 +2,8 @@
 
 Three streaming jobs read parquet files of review rows as they land in a
 folder: one appends ratings and quarantined rows, two keep per-product
-rating counts and per-user means current.  All of them checkpoint their
+rating counts and per-user means current by adding each micro-batch's
+partial sums to a stored, bucketed table.  All of them checkpoint their
 progress, resume after a stop, and write through the exactly-once sinks of
 ``starling.streaming.tables``.
 """
@@ -55,36 +56,59 @@ def _rating_stream(spark: SparkSession, source_dir: str, max_files: int | None)
     return ingest.load_ratings(review_stream(spark, source_dir, max_files))
 
 
+def _add_counts(keys: list[str], sums: list[str]):
+    """Combine function for ``merge_batch``: add the batch's partial sums to the stored ones."""
+
+    def combine(current, new):
+        rows = new if current is None else current.unionByName(new)
+        return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+
+    return combine
+
+
 def start_product_rating_counts(
     spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, available_now: bool = True,
     max_files: int | None = None,
 ) -> StreamingQuery:
     """Keep ``out_dir/product_counts`` (product_id, n_ratings) current.
 
-    The count per product is Spark's streaming aggregate state; each batch
-    emits only the products it changed (update mode), which are upserted.
+    Each micro-batch counts its own rows per product (a partial aggregate)
+    and adds them to the stored counts of the touched buckets.  The stored
+    table is the only state, so there is no streaming state store to size,
+    and a replayed batch skips the buckets it already committed.
     """
-    counts = _rating_stream(spark, source_dir, max_files).groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("n_ratings")
-    )
 
-    def write_batch(changes: DataFrame, batch_id: int) -> None:
-        sinks.upsert_batch(changes, f"{out_dir}/product_counts", ["product_id"], batch_id)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = ingest.load_ratings(batch).groupBy("product_id").agg(F.count(F.lit(1)).alias("n_ratings"))
+        sinks.merge_batch(counts, f"{out_dir}/product_counts", ["product_id"], batch_id,
+                          _add_counts(["product_id"], ["n_ratings"]))
 
-    return _start(counts.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint, available_now)
+    stream = review_stream(spark, source_dir, max_files)
+    return _start(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
 
 def start_user_means(
     spark: SparkSession, source_dir: str, out_dir: str, checkpoint: str, available_now: bool = True,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Keep ``out_dir/user_means`` (user_id, n_ratings, mean_rating) current."""
-    stats = _rating_stream(spark, source_dir, max_files).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("total")
-    )
+    """Keep ``out_dir/user_means`` (user_id, n_ratings, total) current; read it
+    with ``read_user_means``, which divides the total by the count."""
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        stats = ingest.load_ratings(batch).groupBy("user_id").agg(
+            F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("total")
+        )
+        sinks.merge_batch(stats, f"{out_dir}/user_means", ["user_id"], batch_id,
+                          _add_counts(["user_id"], ["n_ratings", "total"]))
+
+    stream = review_stream(spark, source_dir, max_files)
+    return _start(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+
+
+def read_product_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    return sinks.read_upserted(spark, f"{out_dir}/product_counts", "product_id int, n_ratings bigint")
 
-    def write_batch(changes: DataFrame, batch_id: int) -> None:
-        means = changes.select("user_id", "n_ratings", (F.col("total") / F.col("n_ratings")).alias("mean_rating"))
-        sinks.upsert_batch(means, f"{out_dir}/user_means", ["user_id"], batch_id)
 
-    return _start(stats.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint, available_now)
+def read_user_means(spark: SparkSession, out_dir: str) -> DataFrame:
+    stats = sinks.read_upserted(spark, f"{out_dir}/user_means", "user_id int, n_ratings bigint, total double")
+    return stats.select("user_id", "n_ratings", (F.col("total") / F.col("n_ratings")).alias("mean_rating"))

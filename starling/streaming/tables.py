@@ -4,7 +4,8 @@ Structured Streaming replays a micro-batch with the same id after a failure.
 Every sink here writes batch ``b`` as version ``b<id>`` of its table (see
 ``starling.plans.tables``), and a replayed batch finds that version
 committed and skips it, so nothing is lost or written twice across stops
-and restarts.
+and restarts.  Keyed tables kept current in place are split into hash
+buckets, and a batch rewrites only the buckets it touches (``merge_batch``).
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.plans import tables
-from starling.plans.jobs import together
 
 
 def batch_version(batch_id: int) -> str:
@@ -29,59 +29,53 @@ def _bucket(keys: list[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets))
 
 
+def _latest_buckets(spark: SparkSession, table: str, wanted: set[int] | None = None) -> dict[int, str]:
+    """``bucket -> folder`` of each bucket's newest committed rows.
+
+    Versions are scanned newest first and the scan stops once every wanted
+    bucket has been found.
+    """
+    found: dict[int, str] = {}
+    done = tables.committed_versions(spark, table)
+    for version in sorted(done, reverse=True):
+        fs, hpath = tables._fs(spark, f"{done[version]}/_bucket=*")
+        for st in fs.globStatus(hpath) or []:
+            b = int(str(st.getPath().getName()).split("=", 1)[1])
+            if b not in found and (wanted is None or b in wanted):
+                found[b] = f"{done[version]}/_bucket={b}"
+        if wanted is not None and wanted <= set(found):
+            break
+    return found
+
+
 def merge_batch(changes: DataFrame, table: str, keys: list[str], batch_id: int, combine, buckets: int = 16) -> None:
     """Fold a micro-batch into a keyed table, rewriting only the touched buckets.
 
-    The table is split into ``buckets`` hash buckets of the key, each its own
-    versioned table (``<table>/bucket=<b>``).  For every bucket that the
-    batch's keys fall in, ``combine(current_rows, batch_rows)`` gives the
-    bucket's new rows, written as its next version (copy on write); a small
-    batch therefore costs a few buckets, not the whole table.  A replayed
-    batch finds its bucket versions committed and skips them.
+    Rows belong to one of ``buckets`` hash buckets of the key.  For the
+    buckets the batch's keys fall in, ``combine(current_rows, batch_rows)``
+    gives their new rows, written in one job as this batch's version,
+    partitioned by bucket (copy on write per bucket); untouched buckets stay
+    where they are.  A replayed batch finds its version committed and skips.
     """
     version = batch_version(batch_id)
     spark = changes.sparkSession
+    if tables.is_committed(spark, table, version):
+        return
     tagged = changes.withColumn("_bucket", _bucket(keys, buckets)).persist()
     # At most ``buckets`` small integers come back to the driver.
-    touched = sorted(r[0] for r in tagged.select("_bucket").distinct().collect())
-
-    def rewrite(b: int) -> None:
-        part = f"{table}/bucket={b:03d}"
-        if tables.is_committed(spark, part, version):
-            return
-        mine = tagged.where(F.col("_bucket") == b).drop("_bucket")
-        done = tables.committed_versions(spark, part)
-        earlier = sorted(v for v in done if v < version)
-        current = spark.read.parquet(done[earlier[-1]]) if earlier else None
-        tables.write_version(combine(current, mine), part, version)
-
+    touched = {r[0] for r in tagged.select("_bucket").distinct().collect()}
     if touched:
-        together(*[(lambda b=b: rewrite(b)) for b in touched])
+        folders = _latest_buckets(spark, table, touched)
+        new = tagged.drop("_bucket")
+        current = spark.read.parquet(*folders.values()) if folders else None
+        merged = combine(current, new).withColumn("_bucket", _bucket(keys, buckets))
+        tables.write_version(merged, table, version, partition_by=["_bucket"])
     tagged.unpersist()
 
 
-def upsert_batch(changes: DataFrame, table: str, keys: list[str], batch_id: int, buckets: int = 16) -> None:
-    """Replace the rows of ``keys`` present in ``changes`` and insert new keys;
-    the rows of ``changes`` are the current values of their keys."""
-
-    def replace(current, new):
-        if current is None:
-            return new
-        kept = current.join(new.select(*keys), keys, "left_anti")
-        return kept.unionByName(new.select(*current.columns))
-
-    merge_batch(changes, table, keys, batch_id, replace, buckets)
-
-
 def read_upserted(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """The current rows of an upsert table: the newest version of every bucket."""
-    fs, hpath = tables._fs(spark, f"{table}/bucket=*")
-    statuses = fs.globStatus(hpath) or []
-    folders = []
-    for st in statuses:
-        done = tables.committed_versions(spark, str(st.getPath()))
-        if done:
-            folders.append(done[max(done)])
+    """The current rows of a bucketed table: each bucket's newest rows."""
+    folders = list(_latest_buckets(spark, table).values())
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)
