@@ -29,17 +29,12 @@ def answer_stream(spark: SparkSession, source_dir: str, max_files: int | None =
     return reader.parquet(source_dir)
 
 
-def _merge_winners(batch: DataFrame, prompts: DataFrame, out_dir: str, batch_id: int) -> bool:
+def _merge_winners(batch: DataFrame, prompts: DataFrame, out_dir: str, batch_id: int) -> None:
     """Fold a batch into the winners table and log its rejected answers.
 
-    Returns whether the batch was new (not a replay of a committed batch).
+    Both writes are versions named by the batch id, so a replayed batch
+    skips whatever it already committed.
     """
-    spark = batch.sparkSession
-    table = f"{out_dir}/answer_winners"
-    version = sinks.batch_version(batch_id)
-    # A batch is done once its marker version is written, after every bucket.
-    if tables.is_committed(spark, f"{out_dir}/answer_batches", version):
-        return False
     chk = answer_check("answer")
     checked = batch.select(
         "answer_id", "id", "asins", "answered_at", chk["rating"].alias("value"), chk["reason"].alias("reason")
@@ -53,9 +48,7 @@ def _merge_winners(batch: DataFrame, prompts: DataFrame, out_dir: str, batch_id:
         rows = new if current is None else current.unionByName(new)
         return rows.groupBy("id", "asins").agg(F.min("best").alias("best"))
 
-    sinks.merge_batch(fresh, table, ["id", "asins"], batch_id, keep_earliest)
-    tables.write_version(batch.sparkSession.range(0), f"{out_dir}/answer_batches", version)
-    return True
+    sinks.merge_batch(fresh, f"{out_dir}/answer_winners", ["id", "asins"], batch_id, keep_earliest)
 
 
 def current_new_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
