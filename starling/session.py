@@ -17,7 +17,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     its own, which is also registered as the checkpoint directory.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get(_CONF_KEY, None) or sc.getConf().get(_CONF_KEY, None)
+    # The configured folder is shared by every application; the context's
+    # checkpoint directory is a per-application subfolder of it, so jobs keep
+    # their tables under the configured one and a restarted application finds
+    # them again.
+    root = spark.conf.get(_CONF_KEY, None) or sc.getConf().get(_CONF_KEY, None) or sc.getCheckpointDir()
     if root:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
