@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starling._shipping import ship_with_tasks
+from starling.session import empty_frame
 
 
 def fold_in_users(user_ratings: DataFrame, item_factors: DataFrame, rank: int = 4, reg: float = 0.01,
@@ -63,7 +64,7 @@ def top_products_by_dot(users: DataFrame, items: DataFrame, k: int = 10, block_r
     spark = users.sparkSession
     schema = "user_id int, product_id int, score double"
     if n_u == 0 or n_i == 0:
-        return spark.createDataFrame([], schema).withColumn("rank", F.lit(None).cast("int"))
+        return empty_frame(spark, schema).withColumn("rank", F.lit(None).cast("int"))
     ub, ib = _blocks(n_u, block_rows), _blocks(n_i, block_rows)
     u = users.select(F.col("user_id").alias("user_id"), F.col("features").alias("features")).withColumn(
         "ub", F.pmod(F.xxhash64("user_id"), F.lit(ub))).withColumn(

@@ -16,6 +16,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starling.session import empty_frame
+
 
 def new_run_id() -> str:
     """A version name that sorts after every earlier one."""
@@ -115,5 +117,5 @@ def read_all(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """All committed versions of an append table, as one DataFrame."""
     folders = list(committed_versions(spark, table).values())
     if not folders:
-        return spark.createDataFrame([], schema)
+        return empty_frame(spark, schema)
     return spark.read.schema(schema).parquet(*folders)

@@ -60,3 +60,8 @@ def scale_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024 *
         "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
         "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
     }
+
+
+def empty_frame(spark: SparkSession, schema: str):
+    """An empty DataFrame of ``schema`` with no partitions, so using it starts no tasks."""
+    return spark.createDataFrame(spark.sparkContext.emptyRDD(), schema)

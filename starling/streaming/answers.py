@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starling.functions import answer_check, java_string_hash
 from starling.operators import neighbors, ratings
 from starling.plans import tables
+from starling.session import empty_frame
 from starling.sources.onboarding import ANSWER_SCHEMA
 from starling.streaming import tables as sinks
 
@@ -110,7 +111,7 @@ def start_neighbor_refresh(
 
 def latest(spark: SparkSession, table: str, schema: str) -> DataFrame:
     if not tables.committed_versions(spark, table):
-        return spark.createDataFrame([], schema)
+        return empty_frame(spark, schema)
     return tables.read_latest(spark, table)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.plans import tables
+from starling.session import empty_frame
 
 
 def batch_version(batch_id: int) -> str:
@@ -77,7 +78,7 @@ def read_upserted(spark: SparkSession, table: str, schema: str) -> DataFrame:
     """The current rows of a bucketed table: each bucket's newest rows."""
     folders = list(_latest_buckets(spark, table).values())
     if not folders:
-        return spark.createDataFrame([], schema)
+        return empty_frame(spark, schema)
     return spark.read.schema(schema).parquet(*folders)
 
 
