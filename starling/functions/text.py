@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z, the very end of the text: Java's $ would also match
+# before a final line break.
 # Java's String.trim() removes every character from U+0000 to U+0020.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 # A plain decimal literal: sign, ASCII digits with an optional fraction, exponent.
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Java's spellings of the non-finite doubles.
-_NON_FINITE = r"^[+-]?(NaN|Infinity)$"
+_NON_FINITE = r"^[+-]?(NaN|Infinity)\z"
 # A whole number: optional sign and ASCII digits only.
-_INTEGER = r"^[+-]?[0-9]+$"
+_INTEGER = r"^[+-]?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -32,10 +34,10 @@ def split_categories(col: Column | str) -> Column:
     ``""`` gives ``[""]``.
     """
     c = _col(col)
-    stripped = F.regexp_replace(c, ",+$", "")
+    stripped = F.regexp_replace(c, r",+\z", "")
     return (
         F.when(c.isNull(), F.lit(None))
-        .when(c.rlike("^,+$"), F.array().cast("array<string>"))
+        .when(c.rlike(r"^,+\z"), F.array().cast("array<string>"))
         .otherwise(F.split(stripped, ",", -1))
     )
 

@@ -35,6 +35,9 @@ def test_split_categories_java_rules(spark):
         "a": ["a"],
         "": [""],
         "Electronics,Media": ["Electronics", "Media"],
+        ",\n": ["", "\n"],
+        "a,\n": ["a", "\n"],
+        "5\n,": ["5\n"],
     }
     df = spark.createDataFrame([(k,) for k in cases] + [(None,)], "t string")
     got = {r[0]: r[1] for r in df.select("t", split_categories("t")).collect()}
@@ -49,7 +52,7 @@ def test_rating_check_reasons(spark):
         ("0", 0.0, None), ("-1", -1.0, None), ("10", 10.0, None), ("1e1", 10.0, None),
         ("4,5", None, "not a number"), ("five", None, "not a number"), ("", None, "not a number"),
         ("２", None, "not a number"), ("NaN", None, "not finite"), ("Infinity", None, "not finite"),
-        ("1e999", None, "not finite"), (None, None, "missing"),
+        ("1e999", None, "not finite"), (None, None, "missing"), ("5\n\n", 5.0, None), ("5\nx", None, "not a number"),
     ]
     df = spark.createDataFrame([(c[0],) for c in cases], "t string")
     got = [(r.rating, r.reason) for r in df.select(rating_check("t").alias("c")).select("c.*").collect()]
