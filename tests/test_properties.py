@@ -9,7 +9,9 @@ from starling.functions import answer_check, java_string_hash, rating_check, spl
 
 # Generated texts mix ASCII, commas, digits, signs, control characters,
 # accented letters, full-width digits and characters outside the BMP.
-ALPHABET = st.sampled_from(list("ab ,,.+-0123456789eE\n\t\x00Éé٤２") + ["\U0001F600", "\U00010348"])
+ALPHABET = st.sampled_from(
+    list("ab ,,.+-0123456789eE\n\r\t\x00Éé٤２") + ["\u0085", "\u2028", "\U0001F600", "\U00010348"]
+)
 TEXTS = st.lists(st.text(alphabet=ALPHABET, max_size=12), min_size=1, max_size=60)
 
 
@@ -29,7 +31,7 @@ def java_split(s: str) -> list[str]:
 
 
 def java_trim(s: str) -> str:
-    return re.sub(r"^[\x00-\x20]+|[\x00-\x20]+$", "", s)
+    return re.sub(r"^[\x00-\x20]+|[\x00-\x20]+\Z", "", s)
 
 
 def parse_rating(s):
@@ -61,7 +63,7 @@ def _run(spark, texts, column):
     return [r[0] for r in df.select(column("t")).collect()]
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(texts=TEXTS)
 def test_hash_split_and_parsers_match_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
