@@ -38,3 +38,17 @@ def test_append_table_reads_every_batch(spark):
     tables.write_version(spark.range(2), table, "b1")
     tables.write_version(spark.range(3), table, "b2")
     assert tables.read_all(spark, table, "id bigint").count() == 5
+
+
+def test_job_folders_live_under_the_configured_checkpoint_folder(spark):
+    from starling.session import checkpoint_root, job_folder
+
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None)
+    root = checkpoint_root(spark)
+    if configured:
+        # The shared folder itself, not the per-application subfolder, so a
+        # restarted application finds earlier runs.
+        assert root == configured.rstrip("/")
+    assert job_folder(spark, "runs", "x").startswith(root + "/starling/")
+    assert spark.sparkContext.getCheckpointDir() is not None
