@@ -110,6 +110,7 @@ def test_all_user_recommendations_match_brute_force(fitted):
         seen.setdefault(r.user_id, []).append(r)
     assert set(seen) == set(users)
     for u, rows in seen.items():
+        assert sorted(r.rank for r in rows) == list(range(1, min(10, len(ids)) + 1))
         scores = mat @ users[u]
         best = np.sort(scores)[::-1][: len(rows)]
         got = sorted((r.score for r in rows), reverse=True)
@@ -155,3 +156,35 @@ def test_blocked_top_products_match_brute_force(spark):
         order = sorted(range(len(ids)), key=lambda j: (-scores[j], ids[j]))[:5]
         mine = sorted((r for r in got if r.user_id == uid), key=lambda r: r.rank)
         assert [r.product_id for r in mine] == [int(ids[j]) for j in order]
+
+
+def test_compare_lists_matches_python(spark):
+    from starling.operators.als import compare_lists
+
+    # Made-up lists: user 1 shares two products, user 2 has no neighbour list,
+    # user 3 has no lists at all.
+    users = spark.createDataFrame([(1,), (2,), (3,)], "user_id int")
+    a = spark.createDataFrame([(1, 10), (1, 11), (1, 12), (2, 10)], "user_id int, product_id int")
+    b = spark.createDataFrame([(1, 11), (1, 12), (1, 13), (1, 14)], "user_id int, product_id int")
+    got = {r.user_id: (r.n_als, r.n_neighbor, r.n_common, r.jaccard) for r in compare_lists(users, a, b).collect()}
+    assert got[1] == (3, 4, 2, pytest.approx(2 / 5))
+    assert got[2] == (1, 0, 0, 0.0)
+    assert got[3] == (0, 0, 0, None)
+
+
+def test_unseen_lists_are_full_when_enough_products_remain(fitted, spark):
+    path, split, model, factors = fitted
+    train = split.where(F.col("side") == "train")
+    targets = onboarding.ingest_new_ratings(E.feed.prompts(spark, path), E.feed.answers(spark, path))
+    recs = als.recommend_for_users(model, factors, targets, k=10, exclude=train).collect()
+    n_items = factors.where(F.col("kind") == "product").count()
+    seen = {}
+    for r in train.select("user_id", "product_id").distinct().collect():
+        seen.setdefault(r.user_id, set()).add(r.product_id)
+    per_user = {}
+    for r in recs:
+        per_user.setdefault(r.user_id, []).append(r)
+    assert per_user
+    for u, rows in per_user.items():
+        assert len(rows) == min(10, n_items - len(seen.get(u, set())))
+        assert not {r.product_id for r in rows} & seen.get(u, set())
