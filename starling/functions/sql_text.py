@@ -1,7 +1,7 @@
-"""The column functions written as DuckDB SQL text, for reference queries.
+"""The column functions written as DuckDB SQL text, for stating results in SQL.
 
 Each builder returns a SQL expression over ``expr`` that computes the same
-value as its Spark counterpart in this package; the reference queries beside
+value as its Spark counterpart in this package; the DuckDB queries beside
 each operator use them to state results independently of Spark.
 """
 
@@ -69,7 +69,7 @@ def pair_fraction_sql(seed: int, *exprs: str) -> str:
 
 
 def ratings_cte(user_col: str = "id") -> str:
-    """``ratings`` as load_ratings computes it, for reference queries."""
+    """``ratings`` as load_ratings computes it, for the DuckDB queries."""
     return (
         f"ratings AS (SELECT {java_hash_sql(user_col)} AS user_id, {java_hash_sql('asins')} AS product_id, "
         f"{rating_value_sql('review_rating')} AS rating FROM reviews "

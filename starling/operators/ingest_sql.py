@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the ingest queries, over a view ``reviews``.
+"""DuckDB SQL stating the results of the ingest queries, over a view ``reviews``.
 
 Each constant states the same result as its operator without Spark; the
 tests run both and compare.

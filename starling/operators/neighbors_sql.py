@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the neighbourhood queries.
+"""DuckDB SQL stating the results of the neighbourhood queries.
 
 Similarity is computed here the direct way, with a join on category; the
 Spark operators use blocked matrix products instead.

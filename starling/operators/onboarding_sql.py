@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the onboarding queries."""
+"""DuckDB SQL stating the results of the onboarding queries."""
 
 from starling.functions.sql_text import (
     answer_reason_sql,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the data-quality report."""
+"""DuckDB SQL stating the results of the data-quality report."""
 
 from starling.functions.sql_text import answer_reason_sql
 from starling.operators.ingest_sql import KEY_COLLISIONS_SQL, PRODUCT_CONFLICTS_SQL, REVIEW_QUARANTINE_SQL

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the rating-table queries."""
+"""DuckDB SQL stating the results of the rating-table queries."""
 
 from starling.functions.sql_text import new_ratings_cte, pair_fraction_sql, ratings_cte
 

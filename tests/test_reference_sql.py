@@ -1,4 +1,4 @@
-"""Each query against its reference SQL in DuckDB, on the test tables and the odd rows."""
+"""Each query against its DuckDB SQL, on the test tables and the odd rows."""
 
 import duckdb
 import pytest
