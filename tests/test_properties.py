@@ -78,3 +78,29 @@ def test_hash_split_and_parsers_match_python(spark, texts):
         assert row.c == java_split(text), text
         assert (row.r.rating, row.r.reason) == parse_rating(text), text
         assert (row.a.rating, row.a.reason) == parse_answer(text), text
+
+
+@settings(max_examples=30, deadline=None)
+@given(texts=TEXTS)
+def test_duckdb_statements_match_python(texts):
+    import duckdb
+
+    from starling.functions.sql_text import (
+        answer_reason_sql,
+        java_hash_sql,
+        rating_reason_sql,
+        split_categories_sql,
+    )
+
+    con = duckdb.connect()
+    con.execute("CREATE TABLE t (i INTEGER, s VARCHAR)")
+    con.executemany("INSERT INTO t VALUES (?, ?)", list(enumerate(texts)))
+    rows = con.sql(
+        f"SELECT i, {java_hash_sql('s')}, {split_categories_sql('s')}, {rating_reason_sql('s')}, "
+        f"{answer_reason_sql('s')} FROM t ORDER BY i"
+    ).fetchall()
+    for (i, h, cats, rating_reason, answer_reason), text in zip(rows, texts):
+        assert h == java_hash(text), text
+        assert cats == java_split(text), text
+        assert rating_reason == parse_rating(text)[1], text
+        assert answer_reason == parse_answer(text)[1], text
