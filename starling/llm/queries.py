@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import decontamination, near_dedup, packing, quality_rules, sharding
+from starling.llm import decontamination, near_dedup, packing, pii, quality_model, quality_rules, sharding, substring_dedup, toxicity
+from starling.llm.labels import held_out
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +45,33 @@ def curve_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of each document along the Hilbert curve; shards hold equal numbers of rows."""
     placed = sharding.shard_by_curve(_table(spark, folder, "documents"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve")
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that each document shares with others."""
+    return substring_dedup.repeated_passages(_table(spark, folder, "documents")).withColumnRenamed("id", "doc_id").withColumnRenamed("other_id", "other_doc_id")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds personal data; the counts and the hash cover the data of regular form."""
+    found = pii.personal_data(_table(spark, folder, "documents"))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("regular", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        F.col("key.id").alias("doc_id"), *map(count, pii.KINDS), F.sha2(written(F.col("regular")), 256).alias("base_sha256"),
+        written(pii.in_order(F.concat("regular", "learnt"))).alias("spans"),
+    )
+
+
+def quality_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The learnt quality score of each document."""
+    docs, labels = _table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "labels")
+    scored = quality_model.quality_scores(docs, quality_model.learn_quality(docs, labels))
+    return scored.select("doc_id", held_out().alias("held_out"), F.col("quality_score").alias("score"), (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """The learnt toxicity score of each document and the spans that cause it."""
+    docs, labels = _table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "labels")
+    scored = toxicity.toxic_spans(docs, toxicity.learn_tagger(docs, labels))
+    return scored.select("doc_id", held_out().alias("held_out"), F.col("toxic_score").alias("score"), (F.col("toxic_score") >= 0.5).cast("int").alias("predicted"), "toxic_spans")

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
+import pyarrow.compute as pc
 
 from starling._shipping import ship_with_tasks
 
@@ -36,6 +36,12 @@ class Words(NamedTuple):
     first: np.ndarray
     start: np.ndarray
     end: np.ndarray
+    sums: np.ndarray
+
+    def prefixes(self, size: int) -> np.ndarray:
+        """Hashes of the first ``size`` bytes of each word; a shorter word has its own hash."""
+        end = np.minimum(self.end, self.start + size)
+        return mixed((self.sums[end] - self.sums[self.start]) * _powers(_UNBASE, len(self.sums))[self.start])
 
     def text_of(self) -> np.ndarray:
         """The number of the text that each word belongs to."""
@@ -86,7 +92,7 @@ def split_words(column: pa.Array) -> Words:
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(folded * _powers(_BASE, len(data)), out=sums[1:])
     # Dividing by the power at the word's start makes its hash independent of where it stands.
-    return Words(mixed((sums[end] - sums[start]) * _powers(_UNBASE, len(data))[start]), np.searchsorted(start, at), start, end)
+    return Words(mixed((sums[end] - sums[start]) * _powers(_UNBASE, len(data))[start]), np.searchsorted(start, at), start, end, sums)
 
 
 def shingles(words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -122,7 +128,7 @@ def counted_shingles(words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarra
 
 def sliced(batch: pa.RecordBatch, *text_cols: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of up to 50,000 rows with about ``limit`` bytes of text at most (one row at least)."""
-    sizes = sum(np.asarray(pa.compute.fill_null(pa.compute.binary_length(batch.column(c)), 0), np.int64) for c in text_cols)
+    sizes = sum(np.asarray(pc.fill_null(pc.binary_length(batch.column(c)), 0), np.int64) for c in text_cols)
     ends, first = np.cumsum(sizes), 0
     while first < batch.num_rows:
         upto = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + limit, "right")))
