@@ -27,7 +27,7 @@ CELLS = 2**18
 _DRAWS = 2**16
 
 
-def shingle_weights(docs: DataFrame, least: float = 0.5) -> np.ndarray:
+def shingle_weights(docs: DataFrame, least: float = 0.8) -> np.ndarray:
     """Rarity weight of every shingle, by hash modulo ``CELLS``, from document counts over all rows of ``docs``.
 
     The weight falls with the logarithm of the share of documents that have
@@ -152,7 +152,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 12, r
     Null and wordless texts form groups of their own rows alone (rows of one id).
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    weights = shingle_weights(docs, 0.5)
+    weights = shingle_weights(docs)
     signed = saved(signatures(docs, weights, bands, rows), "signatures")
     contents = signed.groupBy("content").agg(F.min("key").alias("key"), F.first("buckets").alias("buckets"))
     placed = saved(contents.select("content", "key", F.explode("buckets").alias("bucket")), "buckets")
