@@ -4,7 +4,7 @@
     python -m starling ingest --data DIR --out DIR [--run-id ID]
     python -m starling stream-reviews --source DIR --out DIR --checkpoint DIR [--continuous]
 
-``--data`` holds reviews.parquet, prompts.parquet and answers.parquet.  A
+``--data`` holds reviews.parquet (or reviews.csv), prompts.parquet and answers.parquet.  A
 fixed ``--run-id`` resumes a stopped run; without it every run writes new
 versions of its tables.
 """

@@ -13,6 +13,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starling.operators.fold_in import top_products_by_dot
 from starling.operators.ratings import pair_fraction
 
 
@@ -24,13 +25,14 @@ def fit_als(
     reg: float = 0.01,
     seed: int = 42,
     num_blocks: int | None = None,
-    nonnegative: bool = False,
+    nonnegative: bool = True,
 ) -> ALSModel:
     """Fit explicit-feedback ALS on ``user_id, product_id, <target>`` rows (duplicates kept).
 
-    ``nonnegative`` constrains the factors to be non-negative (off by default,
-    as in the classic formulation); ``num_blocks`` sets Spark's user and item
-    block counts, which should grow with the data.
+    ``nonnegative`` constrains the factors to be non-negative, which ratings
+    are too and which keeps sparse users from being over-fitted as much.
+    ``num_blocks`` sets Spark's user and item block counts (default: the
+    session's parallelism, at least 10), so the fit spreads over the cluster.
     """
     als = ALS(
         rank=rank,
@@ -44,8 +46,8 @@ def fit_als(
         coldStartStrategy="drop",
         seed=seed,
     )
-    if num_blocks:
-        als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
+    num_blocks = num_blocks or max(10, train.sparkSession.sparkContext.defaultParallelism)
+    als = als.setNumUserBlocks(num_blocks).setNumItemBlocks(num_blocks)
     rows = train.where(F.col(target).isNotNull()).select("user_id", "product_id", F.col(target).cast("double"))
     return als.fit(rows)
 
@@ -101,56 +103,21 @@ def holdout_rmse(comparison: DataFrame) -> DataFrame:
     )
 
 
-def _rank_scored(recs: DataFrame, factors: DataFrame, k: int, exclude: DataFrame | None) -> DataFrame:
-    """Rescore candidate rows in double, drop excluded pairs, keep the best ``k``."""
-    users, items = _sides(factors)
-    scored = recs.join(users, "user_id").join(items, "product_id").select(
-        "user_id", "product_id", dot(F.col("uf"), F.col("pf")).alias("score")
-    )
-    if exclude is not None:
-        scored = scored.join(exclude.select("user_id", "product_id").distinct(), ["user_id", "product_id"], "left_anti")
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("product_id"))
-    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
-        "user_id", "rank", "product_id", "score"
-    )
-
-
-def _explode_recs(recs: DataFrame) -> DataFrame:
-    return recs.select("user_id", F.explode("recommendations").alias("r")).select(
-        "user_id", F.col("r.product_id").alias("product_id")
-    )
-
-
 def recommend_for_users(
-    model: ALSModel,
-    factors: DataFrame,
-    targets: DataFrame,
-    k: int = 10,
-    exclude: DataFrame | None = None,
+    factors: DataFrame, targets: DataFrame | None = None, k: int = 10, exclude: DataFrame | None = None
 ) -> DataFrame:
-    """Top ``k`` products by factor score for each target user with factors.
+    """Top ``k`` products by factor score for each target user with factors (all users by default).
 
-    Candidates come from Spark's blocked top-k (``recommendForUserSubset``,
-    twice ``k`` of them, re-ranked by the double-precision score); with ``exclude`` (rows of ``user_id, product_id`` already seen), each user
-    fetches ``k`` plus the largest seen count among targets, so ``k`` unseen
-    products remain whenever they exist.  Ties rank by smaller product id.
+    Every product is ranked by its double-precision score, ties by smaller
+    product id.  ``exclude`` (rows of ``user_id, product_id`` already seen)
+    leaves a user's own seen products out.
     """
-    users = targets.select("user_id").distinct()
-    # Spark's top-k ranks by float scores; fetching twice as many candidates
-    # and re-ranking them in double keeps near-ties at the boundary exact.
-    fetch = 2 * k
-    seen = None
-    if exclude is not None:
-        seen = exclude.select("user_id", "product_id").join(users, "user_id", "left_semi").distinct()
-        most = seen.groupBy("user_id").count().agg(F.max("count")).first()[0]
-        fetch = 2 * k + int(most or 0)
-    recs = model.recommendForUserSubset(users, fetch)
-    return _rank_scored(_explode_recs(recs), factors, k, seen)
-
-
-def recommend_for_all_users(model: ALSModel, factors: DataFrame, k: int = 10) -> DataFrame:
-    """Top ``k`` products for every user with factors, for serving."""
-    return _rank_scored(_explode_recs(model.recommendForAllUsers(2 * k)), factors, k, None)
+    users, items = _sides(factors)
+    if targets is not None:
+        users = users.join(targets.select("user_id").distinct(), "user_id", "left_semi")
+    return top_products_by_dot(
+        users.withColumnRenamed("uf", "features"), items.withColumnRenamed("pf", "features"), k=k, seen=exclude
+    )
 
 
 def enrich_recommendations(recs: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -168,16 +135,19 @@ def planted_ratings(ratings: DataFrame) -> DataFrame:
     return pairs.withColumn("planted", planted.cast("double"))
 
 
-def planted_quality(ratings: DataFrame, seed: int = 42, min_support: int = 5, **als_args) -> DataFrame:
+def planted_quality(
+    ratings: DataFrame, seed: int = 42, min_support: int = 5, max_iter: int = 30, **als_args
+) -> DataFrame:
     """Fit ALS to the planted pattern (80/20 by pair, as ``train_test_split``) and
     report the held-out RMSE over pairs whose user and product each have at
-    least ``min_support`` training pairs."""
+    least ``min_support`` training pairs.  Ten iterations from a random start
+    often don't settle on the pattern, so the fit runs ``max_iter`` of them."""
     # Checkpointed: the split, the fit and the evaluation all read it.
     planted = planted_ratings(ratings).checkpoint()
     side = pair_fraction(seed, "user_id", "product_id") < 0.8
     train = planted.where(side)
     test = planted.where(~side)
-    model = fit_als(train, target="planted", seed=seed, **als_args)
+    model = fit_als(train, target="planted", seed=seed, max_iter=max_iter, **als_args)
     factors = factor_table(model)
     users = train.groupBy("user_id").count().where(F.col("count") >= min_support).select("user_id")
     items = train.groupBy("product_id").count().where(F.col("count") >= min_support).select("product_id")

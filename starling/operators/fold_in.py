@@ -54,43 +54,61 @@ def _blocks(n: int, block_rows: int) -> int:
     return max(1, math.ceil(n / block_rows))
 
 
-def top_products_by_dot(users: DataFrame, items: DataFrame, k: int = 10, block_rows: int = 4096) -> DataFrame:
+def top_products_by_dot(
+    users: DataFrame, items: DataFrame, k: int = 10, block_rows: int = 4096, seen: DataFrame | None = None,
+    max_partitions: int = 20_000,
+) -> DataFrame:
     """Each user's ``k`` best products by ``dot(user, product)`` (ties: smaller id).
 
     ``users``: ``user_id, features``; ``items``: ``product_id, features``.
+    Products in ``seen`` (``user_id, product_id``) are left out of that user's
+    list; a user row carries only the seen products of its product block.
     Returns ``user_id, rank, product_id, score`` with the score in double.
     """
     n_u, n_i = users.count(), items.count()
     spark = users.sparkSession
     schema = "user_id int, product_id int, score double"
     if n_u == 0 or n_i == 0:
-        return empty_frame(spark, schema).withColumn("rank", F.lit(None).cast("int"))
+        return empty_frame(spark, "user_id int, rank int, product_id int, score double")
     ub, ib = _blocks(n_u, block_rows), _blocks(n_i, block_rows)
-    u = users.select(F.col("user_id").alias("user_id"), F.col("features").alias("features")).withColumn(
-        "ub", F.pmod(F.xxhash64("user_id"), F.lit(ub))).withColumn(
-        "ib", F.explode(F.sequence(F.lit(0), F.lit(ib - 1)).cast("array<bigint>")))
-    i = items.select(F.col("product_id").alias("product_id"), F.col("features").alias("features")).withColumn(
-        "ib", F.pmod(F.xxhash64("product_id"), F.lit(ib))).withColumn(
-        "ub", F.explode(F.sequence(F.lit(0), F.lit(ub - 1)).cast("array<bigint>")))
+    in_block = F.pmod(F.xxhash64("product_id"), F.lit(ib))
+    u = users.select("user_id", "features", F.pmod(F.xxhash64("user_id"), F.lit(ub)).alias("ub"),
+                     F.explode(F.sequence(F.lit(0), F.lit(ib - 1)).cast("array<bigint>")).alias("ib"))
+    if seen is None:
+        u = u.withColumn("seen", F.array().cast("array<int>"))
+    else:
+        known = seen.select("user_id", "product_id", in_block.alias("ib"))
+        known = known.groupBy("user_id", "ib").agg(F.collect_set("product_id").alias("seen"))
+        u = u.join(known, ["user_id", "ib"], "left")
+    i = items.select("product_id", "features", in_block.alias("ib"),
+                     F.explode(F.sequence(F.lit(0), F.lit(ub - 1)).cast("array<bigint>")).alias("ub"))
 
     def kernel(udf: pd.DataFrame, idf: pd.DataFrame) -> pd.DataFrame:
         if udf.empty or idf.empty:
             return pd.DataFrame({"user_id": pd.Series(dtype="int32"), "product_id": pd.Series(dtype="int32"),
                                  "score": pd.Series(dtype="float64")})
         idf = idf.sort_values("product_id", kind="stable")
+        ids = idf["product_id"].to_numpy()
         um = np.stack(udf["features"].to_numpy()).astype(np.float64)
         im = np.stack(idf["features"].to_numpy()).astype(np.float64)
-        scores = um @ im.T
+        # Summed factor by factor, so products with equal factors get equal scores and ties stay ties.
+        scores = np.zeros((len(um), len(im)))
+        for f in range(um.shape[1]):
+            scores += um[:, f : f + 1] * im[:, f]
+        for row, known in enumerate(udf["seen"]):
+            if known is not None and len(known):
+                scores[row, np.isin(ids, known)] = -np.inf
         take = min(k, scores.shape[1])
         top = np.argsort(-scores, axis=1, kind="stable")[:, :take]
-        rows = np.repeat(np.arange(len(udf)), take)
-        cols = top.ravel()
+        rows, cols = np.repeat(np.arange(len(udf)), take), top.ravel()
+        keep = scores[rows, cols] > -np.inf
+        rows, cols = rows[keep], cols[keep]
         return pd.DataFrame({"user_id": udf["user_id"].to_numpy()[rows].astype(np.int32),
-                             "product_id": idf["product_id"].to_numpy()[cols].astype(np.int32),
+                             "product_id": ids[cols].astype(np.int32),
                              "score": scores[rows, cols]})
 
     # One task per block pair: an explicit count is not merged by adaptive execution.
-    pairs = ub * ib
+    pairs = min(ub * ib, max_partitions)
     scored = (
         u.repartition(pairs, "ub", "ib").groupBy("ub", "ib")
         .cogroup(i.repartition(pairs, "ub", "ib").groupBy("ub", "ib"))

@@ -172,3 +172,21 @@ def preview_rows(ratings: DataFrame, n: int = 10) -> DataFrame:
     # The window runs over at most n rows, after the global top-n.
     pos = F.row_number().over(Window.orderBy(*order)).alias("pos")
     return head.select(pos, "user_id", "product_id", "rating")
+
+
+def current_reviews(reviews: DataFrame) -> DataFrame:
+    """Keep the latest crawl of each review, as one of its rows.
+
+    Rows are the same review if they share a ``review_id``, or, without one,
+    if they are equal but for what a later crawl changes (helpful votes and
+    crawl times).  The row with the latest crawl time stays, then the one with
+    the most helpful votes, then the smallest by its columns in order.
+    """
+    changing = ("review_num_helpful", "review_date_seen")
+    same = F.struct("review_id", F.when(F.col("review_id").isNull(), F.struct(*[c for c in reviews.columns if c not in changing])).alias("rest"))
+    votes = F.when(F.col("review_num_helpful").rlike(r"\A[0-9]+\z"), F.expr("try_cast(review_num_helpful as decimal(38,0))"))
+    crawl = F.struct(F.array_max(F.split("review_date_seen", ",")).alias("seen"), votes.alias("votes"))
+    # Two partial aggregates: repeated crawls shrink before the shuffle.
+    ties = reviews.select(same.alias("same"), crawl.alias("crawl"), F.struct(*reviews.columns).alias("row"))
+    ties = ties.groupBy("same", "crawl").agg(F.min("row").alias("row"))
+    return ties.groupBy("same").agg(F.max_by("row", "crawl").alias("row")).select("row.*")

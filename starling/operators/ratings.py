@@ -3,8 +3,8 @@
 Per-user statistics are computed with a grouped aggregate (partial
 aggregation on the map side) and joined back on ``user_id``, rather than with
 a window partitioned by user: a shared account holding a large share of all
-rows then never lands whole in one task.  The join to the one-row-per-user
-side is broadcast or skew-split by adaptive execution.
+rows then never lands whole in one task.  The join spreads each user's ratings over
+``SPREAD`` parts by product, and repeats the user's one row for each part.
 """
 
 from __future__ import annotations
@@ -13,6 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Parts that one user's ratings are spread over when joined to the user's statistics.
+SPREAD = 16
+
+
+def with_user_row(ratings: DataFrame, per_user: DataFrame) -> DataFrame:
+    """Join ratings to a table of one row per user, without gathering a heavy user's ratings in one task."""
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)).cast("array<bigint>"))
+    part = F.pmod(F.xxhash64("product_id"), F.lit(SPREAD))
+    return ratings.withColumn("_part", part).join(per_user.withColumn("_part", parts), ["user_id", "_part"]).drop("_part")
+
+
 def user_stats(ratings: DataFrame) -> DataFrame:
     """``user_id, n_ratings, mean_rating, max_rating`` over all of a user's rows."""
     return ratings.groupBy("user_id").agg(
@@ -42,7 +53,7 @@ def user_rating_history(ratings: DataFrame) -> DataFrame:
 def normalize_ratings(ratings: DataFrame) -> DataFrame:
     """Divide every rating by its user's mean (not centered); a zero mean gives null."""
     means = user_stats(ratings).select("user_id", "mean_rating")
-    return ratings.join(means, "user_id").select(
+    return with_user_row(ratings, means).select(
         "user_id",
         "product_id",
         "rating",
@@ -61,7 +72,7 @@ def liked_ratings(ratings: DataFrame) -> DataFrame:
         "user_id", F.least("mean_rating", "max_rating").alias("threshold")
     )
     return (
-        ratings.join(stats, "user_id")
+        with_user_row(ratings, stats)
         .where(F.col("rating") >= F.col("threshold"))
         .select("user_id", "product_id", "rating")
     )

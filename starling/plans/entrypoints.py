@@ -293,8 +293,7 @@ def als_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out (user, product) pairs to score."""
-    run, _, _ = _trained(spark, data_dir)
-    return als.scoring_pairs(run.read("split"))
+    return als.scoring_pairs(ratings.train_test_split(_onboarded(spark, data_dir).read("normalized")))
 
 
 def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,16 +343,16 @@ def als_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new user's ten best ALS products among those they have not rated."""
-    run, model, factors = _trained(spark, data_dir)
+    run, _, factors = _trained(spark, data_dir)
     train = run.read("split").where(F.col("side") == "train")
-    return als.recommend_for_users(model, factors, jobs.new_users(run), k=10, exclude=train)
+    return als.recommend_for_users(factors, jobs.new_users(run), k=10, exclude=train)
 
 
 def als_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ALS top ten for every user, for serving."""
-    run, model, factors = _trained(spark, data_dir)
+    run, _, factors = _trained(spark, data_dir)
     if not run.done("als_all_users"):
-        run.write(als.recommend_for_all_users(model, factors, k=10), "als_all_users")
+        run.write(als.recommend_for_users(factors, k=10), "als_all_users")
     return run.read("als_all_users")
 
 
@@ -464,3 +463,16 @@ def neighbor_recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_nearest_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's ten most similar users among a bounded candidate pool."""
     return neighbors.approx_nearest_users(_neighbor_run(spark, data_dir).read("interest_vectors"), k=10)
+
+
+def current_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest crawl of each review."""
+    return ingest.current_reviews(feed.reviews(spark, data_dir))
+
+
+def nearest_users_without_self(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each new user's ten most similar other users."""
+    run = _neighbor_run(spark, data_dir)
+    vectors = run.read("interest_vectors")
+    targets = neighbors.target_user_vectors(vectors, jobs.new_users(run))
+    return neighbors.nearest_users(targets, vectors, k=10, include_self=False)

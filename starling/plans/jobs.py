@@ -119,7 +119,7 @@ def new_users(run: Run) -> DataFrame:
 # ---------------------------------------------------------------------- ALS
 
 
-def _model(run: Run, seed: int) -> ALSModel:
+def _model(run: Run, seed: int, num_blocks: int | None) -> ALSModel:
     """Fit ALS on the training side, or load this run's saved model."""
     table = run.table("als_model")
     marker = "itemFactors/_SUCCESS"
@@ -127,7 +127,7 @@ def _model(run: Run, seed: int) -> ALSModel:
     if done is not None:
         return ALSModel.load(done)
     split = run.read("split")
-    model = als.fit_als(split.where(F.col("side") == "train"), seed=seed)
+    model = als.fit_als(split.where(F.col("side") == "train"), seed=seed, num_blocks=num_blocks)
     folder = tables.new_attempt_folder(table, run.run_id)
     # Spark writes the item factors last, so their commit marker only
     # exists once the whole model is saved.
@@ -137,7 +137,9 @@ def _model(run: Run, seed: int) -> ALSModel:
     return ALSModel.load(tables.committed_folder(run.spark, table, run.run_id, marker=marker))
 
 
-def train_als(run: Run, seed: int = 42, dedupe_splits: bool = False) -> tuple[ALSModel, DataFrame]:
+def train_als(
+    run: Run, seed: int = 42, dedupe_splits: bool = False, num_blocks: int | None = None
+) -> tuple[ALSModel, DataFrame]:
     """Split the normalized ratings, fit ALS and write the model and factor tables.
 
     With ``dedupe_splits``, repeated identical ratings are removed within each
@@ -148,7 +150,7 @@ def train_als(run: Run, seed: int = 42, dedupe_splits: bool = False) -> tuple[AL
     if dedupe_splits:
         split = split.dropDuplicates(["user_id", "product_id", "rating", "side"])
     run.write(split, "split")
-    model = _model(run, seed)
+    model = _model(run, seed, num_blocks)
     factors = run.write(als.factor_table(model), "factors")
     return model, factors
 
@@ -162,12 +164,12 @@ def evaluate_als(run: Run, seed: int = 42) -> DataFrame:
     return als.holdout_rmse(comparison)
 
 
-def recommend_als(run: Run, seed: int = 42, k: int = 10) -> DataFrame:
+def recommend_als(run: Run, seed: int = 42, k: int = 10, num_blocks: int | None = None) -> DataFrame:
     """The ALS job: train, write the held-out comparison, write each new user's
     ``k`` named recommendations, and return them."""
-    model, factors = train_als(run, seed)
+    _, factors = train_als(run, seed, num_blocks=num_blocks)
     evaluate_als(run, seed)
-    recs = als.recommend_for_users(model, factors, new_users(run), k=k)
+    recs = als.recommend_for_users(factors, new_users(run), k=k)
     run.write(recs, "als_recommendations")
     named = als.enrich_recommendations(run.read("als_recommendations"), run.read("catalog"))
     return run.write(named, "als_named_recommendations")

@@ -38,6 +38,34 @@ REVIEW_COLUMNS = (
     "source_urls",
 )
 
+# Header names of the crawled CSV, for the same columns in the same order.
+CRAWLED_HEADER = (
+    "id",
+    "dateAdded",
+    "dateUpdated",
+    "name",
+    "asins",
+    "brand",
+    "categories",
+    "primaryCategories",
+    "imageURLs",
+    "keys",
+    "manufacturer",
+    "manufacturerNumber",
+    "reviews.date",
+    "reviews.dateSeen",
+    "reviews.didPurchase",
+    "reviews.doRecommend",
+    "reviews.id",
+    "reviews.numHelpful",
+    "reviews.rating",
+    "reviews.sourceURLs",
+    "reviews.text",
+    "reviews.title",
+    "reviews.username",
+    "sourceURLs",
+)
+
 REVIEW_SCHEMA = StructType([StructField(c, StringType(), True) for c in REVIEW_COLUMNS])
 
 
@@ -63,15 +91,14 @@ def read_reviews(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
 def read_reviews_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Read a headered CSV copy of the feed.
 
-    The header must name the 24 columns (it is checked, not trusted blindly);
-    a doubled quote inside a quoted field is one quote, and a quoted field may
+    The header tells which column is which, in any order, by this library's
+    names or by those of the crawled CSV; all files of a folder share one
+    header.  A doubled quote inside a quoted field is one quote, and a quoted field may
     span lines.  Nothing is trimmed or inferred.  An unquoted empty field is
     null and a quoted empty field (``""``) is the empty string.
     """
-    return conform_reviews(
-        spark.read.schema(REVIEW_SCHEMA)
-        .option("header", True)
-        .option("enforceSchema", False)
+    rows = (
+        spark.read.option("header", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("multiLine", multi_line)
@@ -83,6 +110,8 @@ def read_reviews_csv(spark: SparkSession, path: str, multi_line: bool = True) ->
         .option("nullValue", "\u0000")
         .csv(path)
     )
+    names = dict(zip(CRAWLED_HEADER, REVIEW_COLUMNS))
+    return conform_reviews(rows.toDF(*[names.get(c, c) for c in rows.columns]))
 
 
 def write_reviews_csv(df: DataFrame, path: str) -> None:

@@ -98,7 +98,7 @@ def start_neighbor_refresh(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         _merge_winners(batch, prompts, out_dir, batch_id)
         table = f"{out_dir}/neighbor_recommendations"
-        if tables.is_committed(spark, table, sinks.batch_version(batch_id)):
+        if tables.is_committed(spark, table, sinks.batch_version(spark, table, batch_id)):
             return
         new = current_new_ratings(spark, out_dir)
         all_ratings = ratings.append_ratings(review_ratings, new)
@@ -131,7 +131,7 @@ def start_als_refresh(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         _merge_winners(batch, prompts, out_dir, batch_id)
         table = f"{out_dir}/als_recommendations"
-        if tables.is_committed(spark, table, sinks.batch_version(batch_id)):
+        if tables.is_committed(spark, table, sinks.batch_version(spark, table, batch_id)):
             return
         new = current_new_ratings(spark, out_dir)
         users = new.select("user_id").distinct()

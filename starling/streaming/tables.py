@@ -1,8 +1,8 @@
 """Streaming sinks that keep a versioned table exactly once per micro-batch.
 
 Structured Streaming replays a micro-batch with the same id after a failure.
-Every sink here writes batch ``b`` as version ``b<id>`` of its table (see
-``starling.plans.tables``), and a replayed batch finds that version
+Every sink here writes a batch as a version named by the stream and the batch
+(see ``batch_version`` and ``starling.plans.tables``), and a replayed batch finds that version
 committed and skips it, so nothing is lost or written twice across stops
 and restarts.  Keyed tables kept current in place are split into hash
 buckets, and a batch rewrites only the buckets it touches (``merge_batch``).
@@ -17,13 +17,27 @@ from starling.plans import tables
 from starling.session import empty_frame
 
 
-def batch_version(batch_id: int) -> str:
-    return f"b{batch_id:012d}"
+def batch_version(spark: SparkSession, table: str, batch_id: int) -> str:
+    """Version name of a micro-batch of the stream that is running: the stream's place, its id and the batch.
+
+    Batch ids start again with every new checkpoint, so the stream's own id
+    (which its checkpoint keeps) tells its batches from an earlier stream's.
+    Streams are numbered as they first write to the table, so later streams'
+    versions sort after those of earlier ones.
+    """
+    stream = (spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "manual").replace("-", "")
+    places = {}
+    for name in tables._children(spark, table):
+        place, _, rest = name.partition(".")
+        if place[1:].isdigit():
+            places[rest.partition(".")[0]] = int(place[1:])
+    place = places.get(stream, max(places.values(), default=-1) + 1)
+    return f"s{place:06d}.{stream}.b{batch_id:012d}"
 
 
 def append_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Append this micro-batch's rows as one batch of an append table."""
-    tables.write_version(df, table, batch_version(batch_id))
+    tables.write_version(df, table, batch_version(df.sparkSession, table, batch_id))
 
 
 def _bucket(keys: list[str], buckets: int):
@@ -58,8 +72,8 @@ def merge_batch(changes: DataFrame, table: str, keys: list[str], batch_id: int,
     partitioned by bucket (copy on write per bucket); untouched buckets stay
     where they are.  A replayed batch finds its version committed and skips.
     """
-    version = batch_version(batch_id)
     spark = changes.sparkSession
+    version = batch_version(spark, table, batch_id)
     if tables.is_committed(spark, table, version):
         return
     tagged = changes.withColumn("_bucket", _bucket(keys, buckets)).persist()
@@ -84,4 +98,4 @@ def read_upserted(spark: SparkSession, table: str, schema: str) -> DataFrame:
 
 def replace_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Write this micro-batch's full result as the table's new version."""
-    tables.write_version(df, table, batch_version(batch_id))
+    tables.write_version(df, table, batch_version(df.sparkSession, table, batch_id))

@@ -60,7 +60,7 @@ def test_recommendations_match_brute_force(fitted, spark):
     path, split, model, factors = fitted
     users, items = _vectors(factors, "user"), _vectors(factors, "product")
     targets = onboarding.ingest_new_ratings(E.feed.prompts(spark, path), E.feed.answers(spark, path))
-    recs = als.recommend_for_users(model, factors, targets, k=10).collect()
+    recs = als.recommend_for_users(factors, targets, k=10).collect()
     assert recs
     ids = np.array(sorted(items))
     mat = np.stack([items[i] for i in ids])
@@ -83,7 +83,7 @@ def test_unseen_recommendations_exclude_training_products(fitted, spark):
     path, split, model, factors = fitted
     train = split.where(F.col("side") == "train")
     targets = onboarding.ingest_new_ratings(E.feed.prompts(spark, path), E.feed.answers(spark, path))
-    recs = als.recommend_for_users(model, factors, targets, k=10, exclude=train)
+    recs = als.recommend_for_users(factors, targets, k=10, exclude=train)
     assert recs.join(train, ["user_id", "product_id"], "left_semi").count() == 0
 
 
@@ -102,7 +102,7 @@ def test_holdout_rmse_matches_numpy(fitted):
 def test_all_user_recommendations_match_brute_force(fitted):
     _, _, model, factors = fitted
     users, items = _vectors(factors, "user"), _vectors(factors, "product")
-    recs = als.recommend_for_all_users(model, factors, k=10).collect()
+    recs = als.recommend_for_users(factors, k=10).collect()
     ids = np.array(sorted(items))
     mat = np.stack([items[i] for i in ids])
     seen = {}
@@ -176,7 +176,7 @@ def test_unseen_lists_are_full_when_enough_products_remain(fitted, spark):
     path, split, model, factors = fitted
     train = split.where(F.col("side") == "train")
     targets = onboarding.ingest_new_ratings(E.feed.prompts(spark, path), E.feed.answers(spark, path))
-    recs = als.recommend_for_users(model, factors, targets, k=10, exclude=train).collect()
+    recs = als.recommend_for_users(factors, targets, k=10, exclude=train).collect()
     n_items = factors.where(F.col("kind") == "product").count()
     seen = {}
     for r in train.select("user_id", "product_id").distinct().collect():
@@ -188,3 +188,24 @@ def test_unseen_lists_are_full_when_enough_products_remain(fitted, spark):
     for u, rows in per_user.items():
         assert len(rows) == min(10, n_items - len(seen.get(u, set())))
         assert not {r.product_id for r in rows} & seen.get(u, set())
+
+
+def test_equal_products_rank_by_smaller_id(spark):
+    from starling.operators.fold_in import top_products_by_dot
+
+    users = spark.createDataFrame([(1, [0.3, 0.1, 0.7, 0.9])], "user_id int, features array<float>")
+    items = spark.createDataFrame([(1000 + i, [0.1, 0.2, 0.3, 0.7]) for i in range(60)], "product_id int, features array<float>")
+    seen = spark.createDataFrame([(1, 1001), (2, 1000)], "user_id int, product_id int")
+    top = lambda **args: [r.product_id for r in top_products_by_dot(users, items, k=4, block_rows=16, **args).orderBy("rank").collect()]
+    assert top() == [1000, 1001, 1002, 1003]
+    assert top(seen=seen) == [1000, 1002, 1003, 1004]
+
+
+def test_planted_pattern_is_recovered_for_several_block_counts(spark, data_root):
+    from starling.operators import ingest
+    from starling.sources import read_reviews
+
+    rows = ingest.load_ratings(read_reviews(spark, f"{data_root}/sf0.01/reviews.parquet"))
+    for blocks in (4, 10):
+        row = als.planted_quality(rows, num_blocks=blocks).first()
+        assert row.n_eval >= 100 and row.rmse < 0.2

@@ -74,3 +74,15 @@ def test_scale_settings_grow_with_input():
     assert int(large["spark.sql.shuffle.partitions"]) == 200_000
     assert int(scale_settings(1024**4)["spark.sql.shuffle.partitions"]) == 4096
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_a_heavy_user_is_spread_when_statistics_are_joined(spark, data_root):
+    from starling.operators import ratings
+
+    rows = E.load_ratings(spark, f"{data_root}/sf0.001")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for joined in (ratings.normalize_ratings(rows), ratings.liked_ratings(rows)):
+            assert "hashpartitioning(user_id" in _plan(joined) and "_part" in _plan(joined).split("SortMergeJoin")[1].split("\n")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -3,7 +3,7 @@
 import tempfile
 
 from starling.operators import ingest
-from starling.sources.reviews import REVIEW_COLUMNS, read_reviews, read_reviews_csv, write_reviews_csv
+from starling.sources.reviews import CRAWLED_HEADER, REVIEW_COLUMNS, read_reviews, read_reviews_csv, write_reviews_csv
 from tests.helpers import bag, review_rows
 
 # Made-up rows with awkward text: quotes, commas, line breaks, padding, Unicode.
@@ -47,3 +47,28 @@ def test_every_row_is_rated_or_quarantined(spark):
     assert ingest.load_ratings(feed).count() + ingest.review_quarantine(feed).count() == len(ODD)
     reasons = sorted(r.reason for r in ingest.review_quarantine(feed).collect())
     assert reasons == ["missing asins", "not a number"]
+
+
+def test_csv_columns_are_matched_by_the_crawled_header_in_any_order(spark):
+    feed = review_rows(spark, ODD)
+    folder = tempfile.mkdtemp(prefix="starling-csv-")
+    crawled = feed.toDF(*CRAWLED_HEADER).select(*[f"`{c}`" for c in reversed(CRAWLED_HEADER)])
+    options = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": '""'}
+    crawled.coalesce(1).write.options(header=True, escape='"', **options).csv(f"{folder}/feed")
+    assert bag(read_reviews_csv(spark, f"{folder}/feed").collect()) == bag(feed.collect())
+
+
+def test_current_reviews_keep_the_latest_crawl(spark):
+    # Made-up crawls of three reviews.
+    rows = [
+        {"review_id": "1", "review_date_seen": "2018-01,2017-05", "review_num_helpful": "9", "name": "old"},
+        {"review_id": "1", "review_date_seen": "2017-01,2019-05", "review_num_helpful": "x", "name": "b"},
+        {"review_id": "1", "review_date_seen": "2019-05", "review_num_helpful": "10", "name": "c"},
+        {"review_id": "1", "review_date_seen": "2019-05", "review_num_helpful": "9", "name": "d"},
+        {"review_id": None, "name": "same", "review_num_helpful": "1"},
+        {"review_id": None, "name": "same", "review_num_helpful": "2"},
+        {"review_id": None, "name": "other"},
+    ]
+    kept = ingest.current_reviews(review_rows(spark, rows))
+    assert sorted((r["name"], r.review_num_helpful or "") for r in kept.collect()) == [("c", "10"), ("other", ""), ("same", "2")]
+    assert bag(ingest.current_reviews(kept).collect()) == bag(kept.collect())

@@ -49,3 +49,20 @@ def test_stream_resumes_after_failure_without_loss_or_duplicates(spark, data_roo
     assert bag(got.collect()) == bag(ingest.load_ratings(reviews).collect())
     bad = tables.read_all(spark, f"{out}/quarantine", ", ".join(f"{c} string" for c in reviews.columns + ["reason"]))
     assert bad.count() == ingest.review_quarantine(reviews).count()
+
+
+def test_a_new_checkpoint_adds_to_the_stored_rows(spark, data_root):
+    reviews = feed.reviews(spark, f"{data_root}/sf0.001")
+    root = tempfile.mkdtemp(prefix="starling-stream-")
+    part = F.pmod(F.xxhash64("id", "asins"), F.lit(2))
+    for i in (0, 1):
+        reviews.where(part == i).write.parquet(f"{root}/in{i}")
+        for start in (review_streams.start_review_ingest, review_streams.start_product_rating_counts, review_streams.start_user_means):
+            start(spark, f"{root}/in{i}", f"{root}/out", f"{root}/{start.__name__}{i}").awaitTermination()
+    expected = ingest.load_ratings(reviews)
+    got = tables.read_all(spark, f"{root}/out/ratings", "user_id int, product_id int, rating double")
+    assert bag(got.collect()) == bag(expected.collect())
+    counts = review_streams.read_product_counts(spark, f"{root}/out")
+    assert bag(counts.collect()) == bag(expected.groupBy("product_id").count().collect())
+    means = review_streams.read_user_means(spark, f"{root}/out").select("user_id", "mean_rating")
+    assert bag(means.collect()) == bag(expected.groupBy("user_id").avg("rating").collect())
