@@ -101,7 +101,7 @@ class AttentionModel:
         return self._forward((x - self.mean) / self.scale, first)[-1]
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, positives: int = 2000, negatives: int = 2000) -> AttentionModel:
+def learn_quality(docs: DataFrame, labels: DataFrame, positives: int = 1500, negatives: int = 1500) -> AttentionModel:
     """Fit a model to at most ``positives`` good and ``negatives`` bad documents that are labelled and not held out."""
     texts, good = labelled_sample(docs, labels, "quality", positives, negatives)
     with np.errstate(over="ignore"):

@@ -179,6 +179,6 @@ def toxic_spans(docs: DataFrame, tagger: Tagger, threshold: float = 0.5) -> Data
     return docs.mapInArrow(each_slice(score, "text"), schema)
 
 
-def learn_tagger(docs: DataFrame, labels: DataFrame, positives: int = 1000, negatives: int = 4000) -> Tagger:
+def learn_tagger(docs: DataFrame, labels: DataFrame, positives: int = 1000, negatives: int = 2500) -> Tagger:
     """Fit a tagger to at most ``positives`` toxic and ``negatives`` clean documents that are labelled and not held out."""
     return fit_tagger(*labelled_sample(docs, labels, "toxic", positives, negatives))
