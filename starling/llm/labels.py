@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starling.llm.words import counted_shingles, split_words
+from starling.llm.words import counted_shingles, split_words, text_slices
 
 
 def held_out(id_col: str = "doc_id") -> Column:
@@ -28,9 +28,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, positives: i
     rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").toArrow().sort_by("doc_id").combine_chunks()
     if not rows.num_rows:
         return pa.array([], pa.string()), np.zeros(0)
+    texts, least, at, done = rows["text"].combine_chunks(), [], [], 0
     with np.errstate(over="ignore"):
-        shingles, _, first = counted_shingles(split_words(rows["text"].combine_chunks()))
-    some = np.flatnonzero(np.diff(first))
-    _, once = np.unique(np.minimum.reduceat(shingles, first[some]), return_index=True) if len(some) else (None, some)
-    keep = np.sort(some[once])
-    return rows["text"].combine_chunks().take(pa.array(keep)), rows["label"].to_numpy()[keep].astype(float)
+        for part in text_slices(texts):
+            shingles, _, first = counted_shingles(split_words(part))
+            some = np.flatnonzero(np.diff(first))
+            if len(some):
+                least.append(np.minimum.reduceat(shingles, first[some]))
+                at.append(some + done)
+            done += len(part)
+    if not at:
+        return pa.array([], pa.string()), np.zeros(0)
+    keep = np.sort(np.concatenate(at)[np.unique(np.concatenate(least), return_index=True)[1]])
+    return texts.take(pa.array(keep)), rows["label"].to_numpy()[keep].astype(float)

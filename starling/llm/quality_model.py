@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from starling._shipping import ship_with_tasks
 from starling.llm.labels import labelled_sample
-from starling.llm.words import each_slice, shingles, split_words, text_bytes
+from starling.llm.words import each_slice, shingles, split_words, text_bytes, text_slices
 
 ship_with_tasks(__name__)
 
@@ -104,8 +104,12 @@ class AttentionModel:
 def learn_quality(docs: DataFrame, labels: DataFrame, positives: int = 1500, negatives: int = 1500) -> AttentionModel:
     """Fit a model to at most ``positives`` good and ``negatives`` bad documents that are labelled and not held out."""
     texts, good = labelled_sample(docs, labels, "quality", positives, negatives)
+    if not len(good):
+        return AttentionModel()
     with np.errstate(over="ignore"):
-        return AttentionModel().fit(*encode_passages(texts), good)
+        parts = [encode_passages(part) for part in text_slices(texts)]
+    first = np.cumsum(np.concatenate([[0], *[np.diff(f) for _, f in parts]]))
+    return AttentionModel().fit(np.concatenate([x for x, _ in parts]), first, good)
 
 
 def quality_scores(docs: DataFrame, model: AttentionModel) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from starling._shipping import ship_with_tasks
 from starling.llm.labels import labelled_sample
-from starling.llm.words import Words, each_slice, split_words, text_bytes
+from starling.llm.words import Words, each_slice, split_words, text_bytes, text_slices
 
 ship_with_tasks(__name__)
 
@@ -34,17 +34,18 @@ class Tagger(NamedTuple):
     moves: np.ndarray
 
 
-def token_labels(words: Words, toxic: np.ndarray, evidence: float = 20.0) -> np.ndarray:
+def token_labels(names: np.ndarray, text: np.ndarray, toxic: np.ndarray, evidence: float = 20.0) -> np.ndarray:
     """Label the words of labelled documents: toxic ones are those that toxic documents hold far too often.
 
     The evidence is the log likelihood ratio of the toxic documents that hold
     the word, or words that begin alike, against the share of toxic documents.
+    ``names`` holds the hashes of each word and its beginnings, ``text`` the
+    number of its document.
     """
-    text = words.text_of()
     share = max(toxic.mean(), 1e-9) if len(toxic) else 1.0
-    tagged = np.zeros(len(words.hashes), bool)
-    for hashes in (words.hashes, *map(words.prefixes, _STEMS)):
-        names, at = np.unique(hashes, return_inverse=True)
+    tagged = np.zeros(len(text), bool)
+    for hashes in names:
+        at = np.unique(hashes, return_inverse=True)[1]
         pairs = np.unique(at * len(toxic) + text)
         at_name, in_text = np.divmod(pairs, max(1, len(toxic)))
         holds, bad = np.bincount(at_name), np.bincount(at_name, toxic[in_text])
@@ -53,13 +54,13 @@ def token_labels(words: Words, toxic: np.ndarray, evidence: float = 20.0) -> np.
     return tagged & (toxic[text] > 0)
 
 
-def _runs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def _runs(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Cut texts into runs of up to 64 words: the word at each place of each run, and whether there is one."""
-    counts = np.diff(words.first)
+    counts = np.diff(first)
     runs = -(-counts // _RUN)
     nth = np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
-    at = (np.repeat(words.first[:-1], runs) + nth * _RUN)[:, None] + np.arange(_RUN)
-    return at, at < np.repeat(words.first[1:], runs)[:, None]
+    at = (np.repeat(first[:-1], runs) + nth * _RUN)[:, None] + np.arange(_RUN)
+    return at, at < np.repeat(first[1:], runs)[:, None]
 
 
 def _cells(words: Words) -> np.ndarray:
@@ -99,11 +100,16 @@ def marginals(odds: np.ndarray, there: np.ndarray, moves: np.ndarray) -> tuple[n
 
 def fit_tagger(texts: pa.Array, toxic: np.ndarray, rounds: int = 30, rate: float = 0.3) -> Tagger:
     """Fit the field to the labelled words by gradient steps on its conditional log likelihood."""
+    names, cells, counts = [np.zeros((1 + len(_STEMS), 0), np.uint64)], [np.zeros((3 + len(_STEMS), 0), np.int32)], [np.zeros(1, np.int64)]
     with np.errstate(over="ignore"):
-        words = split_words(texts)
-    tags = token_labels(words, toxic)
-    cells = _cells(words)
-    at, there = _runs(words)
+        for part in text_slices(texts):
+            words = split_words(part)
+            names.append(np.stack([words.hashes, *map(words.prefixes, _STEMS)]))
+            cells.append(_cells(words))
+            counts.append(np.diff(words.first))
+    names, cells, first = np.concatenate(names, 1), np.concatenate(cells, 1), np.cumsum(np.concatenate(counts))
+    tags = token_labels(names, np.repeat(np.arange(len(toxic)), np.diff(first)), toxic)
+    at, there = _runs(first)
     hot = (tags[np.minimum(at, len(tags) - 1)] & there).any(1) if len(tags) else np.zeros(0, bool)
     # All runs with toxic words, and an even sample of a few thousand others.
     rest = np.flatnonzero(~hot)
@@ -140,7 +146,7 @@ def tag_words(tagger: Tagger, words: Words) -> np.ndarray:
         return np.zeros(0)
     cells = _cells(words)
     odds = tagger.bias + sum(w[c] for w, c in zip(tagger.words, cells))
-    at, there = _runs(words)
+    at, there = _runs(words.first)
     out = np.zeros(len(odds))
     # Runs in which no word comes near being toxic need no passes.
     near = np.maximum.reduceat(odds, at[:, 0]) > -4

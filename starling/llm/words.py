@@ -136,6 +136,12 @@ def sliced(batch: pa.RecordBatch, *text_cols: str, limit: int = SLICE_BYTES) ->
         first = min(upto, first + 50_000)
 
 
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """Cut a column of texts into runs of bounded size."""
+    for part in sliced(pa.record_batch({"text": texts}), "text"):
+        yield part.column(0)
+
+
 def each_slice(function: Callable[[pa.RecordBatch], pa.RecordBatch], *text_cols: str) -> Callable:
     """For ``mapInArrow``: apply ``function`` to slices of bounded size."""
 
