@@ -100,15 +100,16 @@ def marginals(odds: np.ndarray, there: np.ndarray, moves: np.ndarray) -> tuple[n
 
 def fit_tagger(texts: pa.Array, toxic: np.ndarray, rounds: int = 30, rate: float = 0.3) -> Tagger:
     """Fit the field to the labelled words by gradient steps on its conditional log likelihood."""
-    names, cells, counts = [np.zeros((1 + len(_STEMS), 0), np.uint64)], [np.zeros((3 + len(_STEMS), 0), np.int32)], [np.zeros(1, np.int64)]
+    names, cells, counts = [np.zeros((1 + len(_STEMS), 0), np.uint32)], [np.zeros((3 + len(_STEMS), 0), np.int32)], [np.zeros(1, np.int64)]
     with np.errstate(over="ignore"):
         for part in text_slices(texts):
             words = split_words(part)
-            names.append(np.stack([words.hashes, *map(words.prefixes, _STEMS)]))
+            names.append((np.stack([words.hashes, *map(words.prefixes, _STEMS)]) >> np.uint64(32)).astype(np.uint32))
             cells.append(_cells(words))
             counts.append(np.diff(words.first))
     names, cells, first = np.concatenate(names, 1), np.concatenate(cells, 1), np.cumsum(np.concatenate(counts))
     tags = token_labels(names, np.repeat(np.arange(len(toxic)), np.diff(first)), toxic)
+    del names
     at, there = _runs(first)
     hot = (tags[np.minimum(at, len(tags) - 1)] & there).any(1) if len(tags) else np.zeros(0, bool)
     # All runs with toxic words, and an even sample of a few thousand others.
