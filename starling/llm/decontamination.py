@@ -23,7 +23,7 @@ def lower_words(text_col: str = "text") -> Column:
     """Words of a text: runs of digits, letters (ASCII ones in lower case) and all other non-ASCII characters.
 
     Each UTF-8 byte is read as one Latin-1 character, which lets ``lower`` run
-    on whole texts (``translate`` takes forty times as long).  It changes some
+    on whole texts (``translate`` takes several times as long).  It changes some
     first bytes of non-ASCII characters too, but never makes two different
     characters equal, so words still match exactly where they are the same.
     """
