@@ -84,15 +84,16 @@ def weighted_samples(hashes: np.ndarray, weights: np.ndarray, first: np.ndarray,
 
 
 def signatures(docs: DataFrame, weights: np.ndarray, bands: int, rows: int) -> DataFrame:
-    """``key``, ``content`` (equal for equal shingles and counts) and the ``buckets`` (band hashes) of each text with words."""
+    """``key``, ``content`` (equal for equal shingles and counts), ``mass`` (sum of all weights) and ``buckets`` (band hashes) of each text with words."""
     table = docs.sparkSession.sparkContext.broadcast(weights)
 
     def sign(part: pa.RecordBatch) -> pa.RecordBatch:
         found, times, first = counted_shingles(split_words(part.column("text")))
         some = np.flatnonzero(np.diff(first))
-        buckets, content = np.empty((len(some), bands), np.uint64), np.zeros(0, np.uint64)
+        buckets, content, mass = np.empty((len(some), bands), np.uint64), np.zeros(0, np.uint64), np.zeros(0)
         if len(some):
             weighted = table.value[found % np.uint64(CELLS)] * times
+            mass = np.add.reduceat(weighted.astype(np.float64), first[some])
             found = mixed(found)
             content = np.add.reduceat(mixed(found + times.astype(np.uint64)), first[some])
             drawn = weighted_samples(found, weighted, first[some], bands * rows)
@@ -105,12 +106,13 @@ def signatures(docs: DataFrame, weights: np.ndarray, bands: int, rows: int) -> D
         return pa.record_batch({
             "key": part.column("key").take(pa.array(some)),
             "content": pa.array(content.view(np.int64)),
+            "mass": pa.array(mass),
             "buckets": pa.ListArray.from_arrays(pa.array(ends), pa.array(buckets.ravel().view(np.int64))),
         })
 
     texts = docs.select(row_key().alias("key"), "text")
     kind = texts.schema["key"].dataType.simpleString()
-    return texts.mapInArrow(each_slice(sign, "text"), f"key {kind}, content long, buckets array<long>")
+    return texts.mapInArrow(each_slice(sign, "text"), f"key {kind}, content long, mass double, buckets array<long>")
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
@@ -133,6 +135,32 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, simil
     return both.select("a", "b", "text_a", "text_b").mapInArrow(each_slice(compare, "text_a", "text_b"), "a long, b long")
 
 
+def largest_partners(texts: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
+    """How heavy another one of ``texts`` (``content``, ``mass``, ``text``) may be to reach ``similarity`` with each: ``content``, ``mass``, ``partner``.
+
+    Two texts have in common at most what the first one shares with any other
+    text.  Shingles that no other text has therefore bound the similarity to
+    all others at once, and no link is lost by leaving out heavier partners.
+    """
+    table = texts.sparkSession.sparkContext.broadcast(weights)
+
+    def spread(part: pa.RecordBatch) -> pa.RecordBatch:
+        found, times, first = counted_shingles(split_words(part.column("text")))
+        of = np.repeat(np.arange(part.num_rows), np.diff(first))
+        return pa.record_batch({
+            "content": part.column("content").take(pa.array(of)),
+            "shingle": pa.array(found.view(np.int64)),
+            "weight": pa.array((table.value[found % np.uint64(CELLS)] * times).astype(np.float32)),
+        })
+
+    shingles = texts.select("content", "text").mapInArrow(each_slice(spread, "text"), "content long, shingle long, weight float")
+    counted = shingles.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("content").alias("content"), F.min("weight").alias("weight"))
+    own = counted.where("texts = 1").groupBy("content").agg(F.sum("weight").alias("own"))
+    shared = F.col("mass") - F.coalesce("own", F.lit(0.0))
+    # The last term leaves room for rounding.
+    return texts.select("content", "mass").join(own, "content", "left").select("content", "mass", (shared * (1 + 1 / similarity) - F.col("mass") * (1 - 1e-4)).alias("partner"))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 12, rows: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Give every document the smallest id of its group of near-copies.
 
@@ -142,11 +170,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 12, r
     which finds a pair right at a similarity of 0.8 with probability
     ``1 - (1 - 0.8 ** 4) ** 12``, 99.8 %, and closer pairs more often.
 
-    Equal texts are compared once.  In a bucket, texts are compared with one
-    leader first, then with more leaders, then all that are still apart from
-    the bucket's main component with all others; texts that are already
-    connected are never compared, so a large group of copies costs one
-    comparison each, and no candidate link between components is left out.
+    Equal texts are compared once.  All texts of a bucket are first compared
+    with its most typical one, which joins most copies of a large group at one
+    comparison each.  Those still apart from the bucket's main component are
+    then compared with all others that they can be similar to, so no candidate
+    link between components is left out (see ``largest_partners``).
 
     Returns one row per row of ``docs``: ``id``, ``text_hash`` and ``group_id``.
     Null and wordless texts form groups of their own rows alone (rows of one id).
@@ -154,31 +182,32 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 12, r
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     weights = shingle_weights(docs)
     signed = saved(signatures(docs, weights, bands, rows), "signatures")
-    contents = signed.groupBy("content").agg(F.min("key").alias("key"), F.first("buckets").alias("buckets"))
-    placed = saved(contents.select("content", "key", F.explode("buckets").alias("bucket")), "buckets")
-    shared = saved(placed.groupBy("bucket").agg(F.min("content").alias("least"), F.max("content").alias("most")).where("least < most").select("bucket"), "shared")
-    members = saved(placed.join(shared, "bucket").select("bucket", "content", "key"), "members")
-    wanted = members.select("content", "key").distinct()
-    texts = saved(docs.withColumn("key", row_key()).join(wanted, "key").select("content", "text").dropDuplicates(["content"]), "texts")
-
-    members = members.select("bucket", "content", F.col("content").alias("component"))
-    links = None
-    for leaders in (1, 16, None):
-        sizes = members.select("content", "component").distinct().groupBy("component").agg(F.count("*").alias("size"))
-        buckets = members.join(sizes, "component").groupBy("bucket").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
-        members = saved(members.join(saved(buckets.where("low < high").select("bucket", "main"), "open"), "bucket"), "members")
-        if leaders:
-            against = members.groupBy("bucket", F.pmod(F.xxhash64("content"), F.lit(leaders)).alias("part")).agg(F.min(F.struct("content", "component")).alias("x")).select("bucket", "x.*")
-        else:
-            against = members.where("component <> main").select("bucket", "content", "component")
-        against = saved(against.select("bucket", F.col("content").alias("other"), F.col("component").alias("apart")), "leaders")
-        pairs = members.join(against, "bucket").where("component <> apart").select(F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b")).distinct()
-        found = saved(similar_pairs(pairs, texts, weights, similarity), "links")
-        links = found if links is None else links.union(found)
-        groups = connected_components(links)
-        if leaders:
-            joined = members.drop("component", "main").join(groups.withColumnRenamed("node", "content"), "content", "left")
-            members = saved(joined.select("bucket", "content", F.coalesce("component", "content").alias("component")), "members")
+    contents = signed.groupBy("content").agg(F.min(F.struct("key", "mass")).alias("x"), F.first("buckets").alias("buckets"))
+    placed = saved(contents.select("content", "x.*", F.explode("buckets").alias("bucket")), "buckets")
+    shared = saved(placed.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1"), "shared")
+    members = saved(placed.join(shared, "bucket"), "members")
+    # A text that shares many samples with many others is close to the middle of its group.
+    wanted = saved(members.groupBy("content").agg(F.min(F.struct("key", "mass")).alias("x"), F.sum("texts").alias("reach")).select("content", "x.*", "reach"), "wanted")
+    texts = saved(docs.withColumn("key", row_key()).join(wanted, "key").select("content", "mass", "text").dropDuplicates(["content"]), "texts")
+
+    typical = members.join(wanted.select("content", "reach"), "content").groupBy("bucket").agg(F.max(F.struct("reach", "content")).alias("x"))
+    typical = saved(typical.select("bucket", F.col("x.content").alias("other")), "typical")
+    pairs = members.join(typical, "bucket").where("content <> other").select(F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b"))
+    links = saved(similar_pairs(pairs.distinct(), texts, weights, similarity), "links")
+    groups = connected_components(links)
+
+    joined = members.select("bucket", "content").join(groups.withColumnRenamed("node", "content"), "content", "left")
+    members = saved(joined.select("bucket", "content", F.coalesce("component", "content").alias("component")), "members")
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    size = F.coalesce("size", F.lit(0))
+    mixed_buckets = members.join(sizes, "component", "left").groupBy("bucket").agg(F.max_by("component", F.struct(size, "component")).alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
+    members = saved(members.join(saved(mixed_buckets.where("low < high").select("bucket", "main"), "mixed"), "bucket"), "members")
+    partners = saved(largest_partners(texts.join(members.select("content").distinct(), "content"), weights, similarity), "partners")
+    members = saved(members.join(partners.where(F.col("partner") >= similarity * F.col("mass")), "content"), "members")
+    apart = saved(members.where("component <> main").select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("content", "component", "mass", "partner"))), "apart")
+    possible = "component <> other_component and mass <= other_partner and other_mass <= partner"
+    pairs = members.join(apart, "bucket").where(possible).select(F.least("content", "other_content").alias("a"), F.greatest("content", "other_content").alias("b"))
+    groups = connected_components(links.union(saved(similar_pairs(pairs.distinct(), texts, weights, similarity), "links")))
 
     grouped = signed.select("key", "content").join(groups.withColumnRenamed("node", "content"), "content", "left").select("key", F.coalesce("component", "content").alias("component"))
     grouped = saved(grouped, "grouped")
