@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starling._shipping import ship_with_tasks
@@ -25,6 +25,7 @@ ship_with_tasks(__name__)
 
 CELLS = 2**18
 _DRAWS = 2**16
+_PARTS = 32
 
 
 def shingle_weights(docs: DataFrame, least: float = 0.8) -> np.ndarray:
@@ -84,16 +85,15 @@ def weighted_samples(hashes: np.ndarray, weights: np.ndarray, first: np.ndarray,
 
 
 def signatures(docs: DataFrame, weights: np.ndarray, bands: int, rows: int) -> DataFrame:
-    """``key``, ``content`` (equal for equal shingles and counts), ``mass`` (sum of all weights) and ``buckets`` (band hashes) of each text with words."""
+    """``key``, ``content`` (equal for equal shingles and counts) and the ``buckets`` (band hashes) of each text with words."""
     table = docs.sparkSession.sparkContext.broadcast(weights)
 
     def sign(part: pa.RecordBatch) -> pa.RecordBatch:
         found, times, first = counted_shingles(split_words(part.column("text")))
         some = np.flatnonzero(np.diff(first))
-        buckets, content, mass = np.empty((len(some), bands), np.uint64), np.zeros(0, np.uint64), np.zeros(0)
+        buckets, content = np.empty((len(some), bands), np.uint64), np.zeros(0, np.uint64)
         if len(some):
             weighted = table.value[found % np.uint64(CELLS)] * times
-            mass = np.add.reduceat(weighted.astype(np.float64), first[some])
             found = mixed(found)
             content = np.add.reduceat(mixed(found + times.astype(np.uint64)), first[some])
             drawn = weighted_samples(found, weighted, first[some], bands * rows)
@@ -106,13 +106,12 @@ def signatures(docs: DataFrame, weights: np.ndarray, bands: int, rows: int) -> D
         return pa.record_batch({
             "key": part.column("key").take(pa.array(some)),
             "content": pa.array(content.view(np.int64)),
-            "mass": pa.array(mass),
             "buckets": pa.ListArray.from_arrays(pa.array(ends), pa.array(buckets.ravel().view(np.int64))),
         })
 
     texts = docs.select(row_key().alias("key"), "text")
     kind = texts.schema["key"].dataType.simpleString()
-    return texts.mapInArrow(each_slice(sign, "text"), f"key {kind}, content long, mass double, buckets array<long>")
+    return texts.mapInArrow(each_slice(sign, "text"), f"key {kind}, content long, buckets array<long>")
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
@@ -135,12 +134,13 @@ def similar_pairs(pairs: DataFrame, texts: DataFrame, weights: np.ndarray, simil
     return both.select("a", "b", "text_a", "text_b").mapInArrow(each_slice(compare, "text_a", "text_b"), "a long, b long")
 
 
-def largest_partners(texts: DataFrame, weights: np.ndarray, similarity: float) -> DataFrame:
-    """How heavy another one of ``texts`` (``content``, ``mass``, ``text``) may be to reach ``similarity`` with each: ``content``, ``mass``, ``partner``.
+def shared_weights(texts: DataFrame, weights: np.ndarray) -> DataFrame:
+    """The weight of each of ``texts`` (``content``, ``text``) and how much of it lies on shingles that others have too.
 
-    Two texts have in common at most what the first one shares with any other
-    text.  Shingles that no other text has therefore bound the similarity to
-    all others at once, and no link is lost by leaving out heavier partners.
+    Returns ``content``, ``mass`` and ``shared``, split into ``_PARTS`` parts
+    by shingle hash.  What two texts have in common is at most the lesser of
+    their shared weights in every part, which bounds their similarity without
+    comparing them (see ``may_be_similar``).
     """
     table = texts.sparkSession.sparkContext.broadcast(weights)
 
@@ -150,15 +150,23 @@ def largest_partners(texts: DataFrame, weights: np.ndarray, similarity: float) -
         return pa.record_batch({
             "content": part.column("content").take(pa.array(of)),
             "shingle": pa.array(found.view(np.int64)),
-            "weight": pa.array((table.value[found % np.uint64(CELLS)] * times).astype(np.float32)),
+            "weight": pa.array((table.value[found % np.uint64(CELLS)] * times).astype(np.float64)),
         })
 
-    shingles = texts.select("content", "text").mapInArrow(each_slice(spread, "text"), "content long, shingle long, weight float")
+    shingles = saved(texts.select("content", "text").mapInArrow(each_slice(spread, "text"), "content long, shingle long, weight double"), "shingles")
     counted = shingles.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("content").alias("content"), F.min("weight").alias("weight"))
-    own = counted.where("texts = 1").groupBy("content").agg(F.sum("weight").alias("own"))
-    shared = F.col("mass") - F.coalesce("own", F.lit(0.0))
-    # The last term leaves room for rounding.
-    return texts.select("content", "mass").join(own, "content", "left").select("content", "mass", (shared * (1 + 1 / similarity) - F.col("mass") * (1 - 1e-4)).alias("partner"))
+    in_parts = F.array(*(F.sum(F.when(F.col("shingle") % _PARTS == i, F.col("weight")).otherwise(0.0)) for i in range(_PARTS)))
+    own = counted.where("texts = 1").groupBy("content").agg(in_parts.alias("own"))
+    whole = shingles.groupBy("content").agg(F.sum("weight").alias("mass"), in_parts.alias("all"))
+    shared = F.array(*(F.col("all")[i] - F.coalesce(F.col("own")[i], F.lit(0.0)) for i in range(_PARTS)))
+    return whole.join(own, "content", "left").select("content", "mass", shared.alias("shared"))
+
+
+def may_be_similar(similarity: float) -> Column:
+    """Whether two texts (``mass``, ``shared``; ``other_mass``, ``other_shared``) can reach ``similarity``; never false for those that do."""
+    common = sum((F.least(F.col("shared")[i], F.col("other_shared")[i]) for i in range(_PARTS)), F.lit(0.0))
+    # The last factor leaves room for rounding.
+    return common * (1 + similarity) >= similarity * (F.col("mass") + F.col("other_mass")) * (1 - 1e-5)
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 12, rows: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -174,7 +182,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 12, r
     with its most typical one, which joins most copies of a large group at one
     comparison each.  Those still apart from the bucket's main component are
     then compared with all others that they can be similar to, so no candidate
-    link between components is left out (see ``largest_partners``).
+    link between components is left out (see ``shared_weights``).
 
     Returns one row per row of ``docs``: ``id``, ``text_hash`` and ``group_id``.
     Null and wordless texts form groups of their own rows alone (rows of one id).
@@ -182,13 +190,13 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 12, r
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     weights = shingle_weights(docs)
     signed = saved(signatures(docs, weights, bands, rows), "signatures")
-    contents = signed.groupBy("content").agg(F.min(F.struct("key", "mass")).alias("x"), F.first("buckets").alias("buckets"))
-    placed = saved(contents.select("content", "x.*", F.explode("buckets").alias("bucket")), "buckets")
+    contents = signed.groupBy("content").agg(F.min("key").alias("key"), F.first("buckets").alias("buckets"))
+    placed = saved(contents.select("content", "key", F.explode("buckets").alias("bucket")), "buckets")
     shared = saved(placed.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1"), "shared")
     members = saved(placed.join(shared, "bucket"), "members")
     # A text that shares many samples with many others is close to the middle of its group.
-    wanted = saved(members.groupBy("content").agg(F.min(F.struct("key", "mass")).alias("x"), F.sum("texts").alias("reach")).select("content", "x.*", "reach"), "wanted")
-    texts = saved(docs.withColumn("key", row_key()).join(wanted, "key").select("content", "mass", "text").dropDuplicates(["content"]), "texts")
+    wanted = saved(members.groupBy("content").agg(F.min("key").alias("key"), F.sum("texts").alias("reach")), "wanted")
+    texts = saved(docs.withColumn("key", row_key()).join(wanted, "key").select("content", "text").dropDuplicates(["content"]), "texts")
 
     typical = members.join(wanted.select("content", "reach"), "content").groupBy("bucket").agg(F.max(F.struct("reach", "content")).alias("x"))
     typical = saved(typical.select("bucket", F.col("x.content").alias("other")), "typical")
@@ -202,15 +210,21 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 12, r
     size = F.coalesce("size", F.lit(0))
     mixed_buckets = members.join(sizes, "component", "left").groupBy("bucket").agg(F.max_by("component", F.struct(size, "component")).alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
     members = saved(members.join(saved(mixed_buckets.where("low < high").select("bucket", "main"), "mixed"), "bucket"), "members")
-    partners = saved(largest_partners(texts.join(members.select("content").distinct(), "content"), weights, similarity), "partners")
-    members = saved(members.join(partners.where(F.col("partner") >= similarity * F.col("mass")), "content"), "members")
-    apart = saved(members.where("component <> main").select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("content", "component", "mass", "partner"))), "apart")
-    possible = "component <> other_component and mass <= other_partner and other_mass <= partner"
-    pairs = members.join(apart, "bucket").where(possible).select(F.least("content", "other_content").alias("a"), F.greatest("content", "other_content").alias("b"))
-    groups = connected_components(links.union(saved(similar_pairs(pairs.distinct(), texts, weights, similarity), "links")))
-
-    grouped = signed.select("key", "content").join(groups.withColumnRenamed("node", "content"), "content", "left").select("key", F.coalesce("component", "content").alias("component"))
-    grouped = saved(grouped, "grouped")
+    shares = saved(shared_weights(texts.join(members.select("content").distinct(), "content"), weights), "shares")
+    # A text with too many shingles of its own is similar to no other.
+    linkable = F.aggregate("shared", F.lit(0.0), lambda total, x: total + x) >= similarity * F.col("mass") * (1 - 1e-5)
+    members = saved(members.join(shares.where(linkable), "content"), "members")
+    apart = saved(members.where("component <> main").select("bucket", *(F.col(c).alias(f"other_{c}") for c in ("content", "component", "mass", "shared"))), "apart")
+    pairs = members.join(apart, (members.bucket == apart.bucket) & (F.col("component") != F.col("other_component")) & may_be_similar(similarity))
+    pairs = pairs.select(F.least("content", "other_content").alias("a"), F.greatest("content", "other_content").alias("b"))
+    late = similar_pairs(pairs.distinct(), texts, weights, similarity)
+    # Only whole components are still to be joined: each late link becomes one between its texts' components.
+    for end in ("a", "b"):
+        late = late.join(groups.withColumnRenamed("node", end), end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    merged = connected_components(late)
+
+    signed = signed.select("key", "content").join(groups.withColumnRenamed("node", "content"), "content", "left").select("key", F.coalesce("component", "content").alias("node"))
+    grouped = saved(signed.join(merged, "node", "left").select("key", F.coalesce("component", "node").alias("component")), "grouped")
     least = saved(grouped.groupBy("component").agg(F.min("key.id").alias("group_id")), "groups")
     grouped = grouped.join(least, "component").select("key", "group_id").distinct()
     return docs.select(row_key().alias("key")).join(grouped, "key", "left").select("key.*", F.coalesce("group_id", "key.id").alias("group_id"))

@@ -1,10 +1,16 @@
 """Decontamination, near-duplicates and repeated passages against plain Python."""
 
+import itertools
+import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from starling.llm.decontamination import contamination
-from starling.llm.near_dedup import near_duplicates
+from starling.llm.near_dedup import CELLS, near_duplicates, shingle_weights
 from starling.llm.substring_dedup import repeated_passages
+from starling.llm.words import counted_shingles, split_words
 
 from .conftest import prose
 
@@ -57,3 +63,30 @@ def test_repeated_passages_are_found_where_words_differ(docs_of, odd_docs):
     found = {r.id: (r.start, r.end, r.other_id) for r in repeated_passages(docs_of(texts)).collect()}
     assert found == {0: (120, 200, 1), 1: (30, 109, 0)}
     assert {(r.id, r.start) for r in repeated_passages(odd_docs).collect()} == {(8, 0)}
+
+
+def test_groups_of_edited_copies_equal_those_of_comparing_all_pairs(docs_of):
+    """Copies with few to many edits: some are linked through others only, some to none."""
+    rng, base = random.Random(5), prose(30, 100).split()
+    texts = []
+    for i in range(60):
+        copy = [*base]
+        for at in rng.sample(range(100), i % 7):
+            copy[at] = f"edit{i}x{at}" if i % 2 else f"edit{at}"
+        texts.append(" ".join(copy[: 100 - i % 5]))
+    docs = docs_of(texts)
+    weights = shingle_weights(docs)
+    sets = []
+    for text in texts:
+        with np.errstate(over="ignore"):
+            found, times, _ = counted_shingles(split_words(pa.array([text])))
+        sets.append({int(h): float(weights[int(h) % CELLS]) * int(n) for h, n in zip(found, times)})
+    group = list(range(len(texts)))
+    for i, j in itertools.combinations(range(len(texts)), 2):
+        common = sum(min(w, sets[j][h]) for h, w in sets[i].items() if h in sets[j])
+        if common >= 0.8 * (sum(sets[i].values()) + sum(sets[j].values()) - common):
+            low, high = sorted((group[i], group[j]))
+            group = [low if g == high else g for g in group]
+    assert 3 < len(set(group)) < 50
+    # Many bands make it certain that every similar pair shares one.
+    assert {r.id: r.group_id for r in near_duplicates(docs, bands=40, rows=3).collect()} == dict(enumerate(group))
