@@ -92,13 +92,12 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating table the ingest job wrote for this input (written on first use)."""
-    return _ingested(spark, data_dir).read("ratings")
+    return _ingested(spark, data_dir, "ratings").read("ratings")
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog the ingest job wrote for this input (written on first use)."""
-    return _ingested(spark, data_dir).read("catalog")
-
+    return _ingested(spark, data_dir, "catalog").read("catalog")
 
 
 def distinct_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,8 +234,11 @@ def _fingerprint(spark: SparkSession, data_dir: str) -> str:
         qualified = fs.makeQualified(path)
         h.update(str(qualified).encode())
         if fs.exists(path):
-            summary = fs.getContentSummary(path)
-            h.update(f"{summary.getLength()}:{fs.getFileStatus(path).getModificationTime()}".encode())
+            files, found = fs.listFiles(path, True), []
+            while files.hasNext():
+                file = files.next()
+                found.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
+            h.update("\n".join(sorted(found)).encode())
     return h.hexdigest()[:16]
 
 
@@ -250,15 +252,15 @@ def run_for(spark: SparkSession, data_dir: str) -> jobs.Run:
     return jobs.Run(spark, job_folder(spark, "runs", fp), fp)
 
 
-def _ingested(spark: SparkSession, data_dir: str) -> jobs.Run:
+def _ingested(spark: SparkSession, data_dir: str, *names: str) -> jobs.Run:
+    """The run with at least the named feed tables written (all by default)."""
     run = run_for(spark, data_dir)
-    if not run.done("ratings", "quarantine", "catalog", "key_collisions", "product_conflicts"):
-        jobs.ingest_reviews(run, feed.reviews(spark, data_dir))
+    jobs.write_feed_tables(run, feed.reviews(spark, data_dir), *names)
     return run
 
 
 def _onboarded(spark: SparkSession, data_dir: str) -> jobs.Run:
-    run = _ingested(spark, data_dir)
+    run = _ingested(spark, data_dir, "ratings", "catalog")
     if not run.done("normalized"):
         jobs.onboard_new_users(run, feed.prompts(spark, data_dir), feed.answers(spark, data_dir))
     return run
@@ -277,7 +279,7 @@ def ingest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product catalog as the ingest job wrote it."""
-    return _ingested(spark, data_dir).read("catalog")
+    return _catalog(spark, data_dir)
 
 
 def onboard_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,11 +317,6 @@ def holdout_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.evaluate_als(_onboarded(spark, data_dir))
 
 
-def als_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The evaluation job end to end: split, fit, predict, compare, RMSE."""
-    return jobs.evaluate_als(_onboarded(spark, data_dir))
-
-
 def als_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each new user's ten best products by ALS score."""
     run = _onboarded(spark, data_dir)
@@ -359,7 +356,7 @@ def als_recommend_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def als_planted_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well ALS recovers a planted low-rank pattern on the real rating pairs."""
     checkpoint_root(spark)
-    return als.planted_quality(_ingested(spark, data_dir).read("ratings"), seed=42)
+    return als.planted_quality(_ratings(spark, data_dir), seed=42)
 
 
 def neighbor_recommend_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -397,7 +394,7 @@ def compare_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of every data problem the ingest and onboarding jobs handle."""
-    run = _ingested(spark, data_dir)
+    run = _ingested(spark, data_dir, "quarantine", "key_collisions", "product_conflicts")
     return quality.data_quality_report(
         run.read("quarantine"),
         run.read("key_collisions"),

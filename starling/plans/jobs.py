@@ -25,8 +25,8 @@ RATING_SCHEMA = "user_id int, product_id int, rating double"
 
 def together(*steps):
     """Run independent steps (functions of no arguments) in threads; return their results."""
-    if len(steps) == 1:
-        return [steps[0]()]
+    if len(steps) < 2:
+        return [step() for step in steps]
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         futures = [pool.submit(step) for step in steps]
         return [f.result() for f in futures]
@@ -70,19 +70,28 @@ class Run:
 # ------------------------------------------------------------------ ingest
 
 
+#: The tables that come from the review feed alone, and how.
+FEED_TABLES = {
+    "ratings": ingest.load_ratings,
+    "quarantine": ingest.review_quarantine,
+    "catalog": ingest.load_products,
+    "key_collisions": lambda reviews: ingest.key_collisions(ingest.surrogate_keys(reviews)),
+    "product_conflicts": lambda reviews: ingest.product_conflicts(ingest.distinct_products(reviews)),
+}
+
+
+def write_feed_tables(run: Run, reviews: DataFrame, *names: str) -> None:
+    """Write those of the named ``FEED_TABLES`` (all by default) that this run lacks."""
+    run.write_all({name: FEED_TABLES[name](reviews) for name in names or FEED_TABLES if not run.done(name)})
+
+
 def ingest_reviews(run: Run, reviews: DataFrame) -> DataFrame:
     """Validate the feed; write ratings, quarantine, catalog and key collisions.
 
     Every input row lands in exactly one of ``ratings`` and ``quarantine``.
     Returns the rating table.
     """
-    run.write_all({
-        "ratings": ingest.load_ratings(reviews),
-        "quarantine": ingest.review_quarantine(reviews),
-        "catalog": ingest.load_products(reviews),
-        "key_collisions": ingest.key_collisions(ingest.surrogate_keys(reviews)),
-        "product_conflicts": ingest.product_conflicts(ingest.distinct_products(reviews)),
-    })
+    write_feed_tables(run, reviews)
     return run.read("ratings")
 
 
@@ -203,21 +212,21 @@ def all_users_nearest(run: Run, k: int = 10) -> DataFrame:
 
 
 def recommend_new_users(
-    run: Run, reviews: DataFrame, prompts: DataFrame, answers: DataFrame, seed: int = 42
+    run: Run, reviews: DataFrame, prompts: DataFrame, answers: DataFrame, seed: int = 42, num_blocks: int | None = None
 ) -> DataFrame:
     """Ingest, onboard, and run both recommenders; return both lists stacked.
 
     Each step's tables are committed before the next starts; re-running with
-    the same ``run_id`` after a stop skips the finished steps.
+    the same ``run_id`` after a stop skips the finished steps.  ``num_blocks``
+    is how many blocks ALS trains in (by default one per core, 10 at least).
     """
-    if not run.done("ratings", "quarantine", "catalog", "key_collisions", "product_conflicts"):
-        ingest_reviews(run, reviews)
+    ingest_reviews(run, reviews)
     if not run.done("normalized"):
         onboard_new_users(run, prompts, answers)
     # The two recommenders only share their inputs, so they run side by side.
     steps = []
     if not run.done("als_named_recommendations"):
-        steps.append(lambda: recommend_als(run, seed))
+        steps.append(lambda: recommend_als(run, seed, num_blocks=num_blocks))
     if not run.done("neighbor_recommendations"):
         steps.append(lambda: recommend_neighbors(run))
     if steps:

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from starling.plans import feed, jobs, tables
+from starling.plans import entrypoints, feed, jobs, tables
 from tests.helpers import bag
 
 
@@ -53,6 +53,20 @@ def test_failed_step_keeps_outputs_and_rerun_resumes(spark, data_root, monkeypat
     assert bag(again.collect()) == bag(result.collect())
 
 
+def test_a_query_writes_only_the_feed_tables_it_needs(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="starling-feed-")
+    feed.reviews(spark, f"{data_root}/sf0.001").write.parquet(f"{folder}/reviews.parquet")
+    counted = entrypoints.product_rating_counts(spark, folder)
+    run = entrypoints.run_for(spark, folder)
+    assert counted.count() > 0 and run.done("ratings")
+    assert not any(run.done(name) for name in jobs.FEED_TABLES if name != "ratings")
+    entrypoints.ingest_reviews(spark, folder)
+    assert run.done(*jobs.FEED_TABLES)
+    # Rows added anywhere below the folder make it another input.
+    feed.reviews(spark, f"{data_root}/sf0.001").write.mode("append").parquet(f"{folder}/reviews.parquet")
+    assert entrypoints.run_for(spark, folder).run_id != run.run_id
+
+
 def test_new_answers_are_appended_once(spark, data_root):
     path = f"{data_root}/sf0.01"
     out = tempfile.mkdtemp(prefix="starling-jobs-")

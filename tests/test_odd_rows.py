@@ -14,8 +14,12 @@ QUERIES = [
 ]
 
 
+MAY_BE_EMPTY = {"key_collisions"}
+
+
 @pytest.mark.parametrize("query", QUERIES, ids=[q.__name__ for q in QUERIES])
 def test_query_runs_on_odd_rows(spark, data_root, query):
     df = query(spark, f"{data_root}/odd")
     assert df.columns and len(set(df.columns)) == len(df.columns)
-    assert df.count() >= 0
+    rows = df.collect()
+    assert rows or query.__name__ in MAY_BE_EMPTY
