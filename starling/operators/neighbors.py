@@ -171,18 +171,34 @@ def candidate_pool(vectors: DataFrame, per_category: int = 50) -> DataFrame:
     return top.select("user_id").distinct()
 
 
-def approx_nearest_users(vectors: DataFrame, k: int = 10, per_category: int = 50) -> DataFrame:
+def usual_neighbors(vectors: DataFrame, k: int = 10, recall: float = 0.95, sample: int = 1000) -> DataFrame:
+    """Users (``user_id``) who are among the ``k`` nearest of nearly everyone.
+
+    Heavy raters with broad interests are neighbours of most users, so the
+    neighbours of a sample of users serve the others too.  The sample starts
+    at about ``sample`` users and grows fourfold until a further user's
+    neighbours would be among those already found with a probability of
+    ``recall``.  The share of neighbours that were found only once estimates
+    the probability that they are not (Good and Turing), so the recall holds
+    however many users there are.
+    """
+    users = vectors.select("user_id").distinct().count()
+    share = sample / max(users, 1)
+    while True:
+        sampled = vectors.where(F.pmod(F.xxhash64("user_id", F.lit("sample")), F.lit(2**30)) < share * 2**30)
+        found = nearest_users(sampled, vectors, k).groupBy("neighbor_id").count().checkpoint()
+        once, total = found.agg(F.count_if(F.col("count") == 1), F.sum("count")).first()
+        if share >= 1 or (total and once <= (1 - recall) * total):
+            return found.select(F.col("neighbor_id").alias("user_id"))
+        share *= 4
+
+
+def approx_nearest_users(vectors: DataFrame, k: int = 10, recall: float = 0.95, sample: int = 1000) -> DataFrame:
     """Every user's ``k`` most similar users, approximately.
 
-    Candidates are limited to the pool of users who are among the strongest
-    contributors to some category (``candidate_pool``); similarities to them
-    are exact.  The work is linear in users times pool size instead of
-    quadratic in users.  Every user still gets min(k, exact count) rows: each
-    of their categories contributes its top ``per_category`` users, or all of
-    its users when it has fewer.  On the sf0.1 test tables (3,562 users, 52
-    categories) 50 per category gives a pool of 1,751 users and 99.98% of the
-    exact neighbours.
+    Only the users of ``usual_neighbors`` are compared with everyone, and the
+    ``k`` strongest users of each category, who give every user as many
+    neighbours as an exact search.  Similarities are exact.
     """
-    pool = vectors.join(candidate_pool(vectors, per_category), "user_id", "left_semi")
-    top = block_similarity(vectors, pool, k=k)
-    return top.select("user_id", "rank", "neighbor_id", "similarity")
+    pool = candidate_pool(vectors, k).union(usual_neighbors(vectors, k, recall, sample)).distinct()
+    return nearest_users(vectors, vectors.join(pool, "user_id", "left_semi"), k)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starling.functions import answer_check, java_string_hash
 from starling.operators import neighbors, ratings
 from starling.plans import tables
-from starling.session import empty_frame
+from starling.session import checkpoint_root, empty_frame
 from starling.sources.onboarding import ANSWER_SCHEMA
 from starling.streaming import tables as sinks
 
@@ -31,17 +31,23 @@ def answer_stream(spark: SparkSession, source_dir: str, max_files: int | None =
 
 
 def _merge_winners(batch: DataFrame, prompts: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Fold a batch into the winners table and log its rejected answers.
+    """Fold a batch into the winners table and the table of rejected answers.
 
     Both writes are versions named by the batch id, so a replayed batch
-    skips whatever it already committed.
+    skips whatever it already committed.  Rejections are kept by answer, so
+    one that is delivered again is reported once.
     """
     chk = answer_check("answer")
     checked = batch.select(
         "answer_id", "id", "asins", "answered_at", chk["rating"].alias("value"), chk["reason"].alias("reason")
     )
-    rejected = checked.where(F.col("reason").isNotNull()).select("answer_id", "reason").dropDuplicates(["answer_id"])
-    sinks.append_batch(rejected, f"{out_dir}/rejected_answers", batch_id)
+    rejected = checked.where(F.col("reason").isNotNull()).select("answer_id", "reason")
+
+    def keep_one(current, new):
+        rows = new if current is None else current.unionByName(new)
+        return rows.groupBy("answer_id").agg(F.min("reason").alias("reason"))
+
+    sinks.merge_batch(rejected, f"{out_dir}/rejected_answers", ["answer_id"], batch_id, keep_one)
     valid = checked.where(F.col("reason").isNull()).join(prompts.select("id", "asins"), ["id", "asins"], "left_semi")
     fresh = valid.select("id", "asins", F.struct("answered_at", "answer_id", "value").alias("best"))
 
@@ -62,6 +68,11 @@ def current_new_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def rejected_answers(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every rejected answer so far, once, with the reason."""
+    return sinks.read_upserted(spark, f"{out_dir}/rejected_answers", "answer_id bigint, reason string")
+
+
 def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -92,8 +103,13 @@ def start_neighbor_refresh(
     users are recomputed against the ratings seen so far (a new user's
     change can move them into another new user's neighbour list) and written
     as the table's new version, so shrunken lists leave no stale rows.
-    ``review_ratings`` and ``catalog`` are static tables.
+    ``review_ratings`` and ``catalog`` are static tables: the reviewers'
+    interests and liked ratings are computed once, as the stream starts, and
+    a batch adds only those of users with answers.
     """
+    checkpoint_root(spark)
+    vectors = neighbors.user_interest_vectors(review_ratings, catalog).checkpoint()
+    liked = ratings.liked_ratings(review_ratings).checkpoint()
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         _merge_winners(batch, prompts, out_dir, batch_id)
@@ -101,9 +117,13 @@ def start_neighbor_refresh(
         if tables.is_committed(spark, table, sinks.batch_version(spark, table, batch_id)):
             return
         new = current_new_ratings(spark, out_dir)
-        all_ratings = ratings.append_ratings(review_ratings, new)
-        out = neighbors.recommend_by_neighbors(all_ratings, catalog, new.select("user_id"), k=k)
-        sinks.replace_batch(out["recommendations"], table, batch_id)
+        users = new.select("user_id").distinct()
+        theirs = ratings.append_ratings(review_ratings.join(users, "user_id", "left_semi"), new)
+        targets = neighbors.user_interest_vectors(theirs, catalog)
+        near = neighbors.nearest_users(targets, vectors.join(users, "user_id", "left_anti").unionByName(targets))
+        all_liked = liked.join(users, "user_id", "left_anti").unionByName(ratings.liked_ratings(theirs))
+        scores = neighbors.neighbor_scores(near, all_liked, catalog)
+        sinks.replace_batch(neighbors.neighbor_recommend(scores, catalog, k), table, batch_id)
 
     return _start(answer_stream(spark, source_dir, max_files).writeStream.foreachBatch(write_batch),
                   checkpoint, available_now)

@@ -28,9 +28,10 @@ def test_approx_neighbours_recall_and_exact_scores(spark, data_root):
     run = E._neighbor_run(spark, path)
     vectors = run.read("interest_vectors")
     exact = E.all_users_nearest(spark, path).cache()
-    approx = neighbors.approx_nearest_users(vectors, k=10, per_category=25).cache()
-    pool = neighbors.candidate_pool(vectors, 25).count()
-    assert pool < vectors.select("user_id").distinct().count()
+    approx = neighbors.approx_nearest_users(vectors, k=10, sample=200).cache()
+    # The users compared with everyone are a small share of all.
+    pool = neighbors.candidate_pool(vectors, 10).union(neighbors.usual_neighbors(vectors, sample=200)).distinct().count()
+    assert pool < vectors.select("user_id").distinct().count() / 3
     pairs = approx.join(
         exact.select("user_id", "neighbor_id", F.col("similarity").alias("s")), ["user_id", "neighbor_id"]
     )
