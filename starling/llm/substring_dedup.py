@@ -1,12 +1,15 @@
 """Find passages that repeat across documents, also where some of their words differ.
 
-Documents that share runs of eight words are compared around them.  Shared runs
-are seeds; seeds in the same order in both texts are chained, with a cost for
-the gaps between them; chains are then aligned word by word and extended.
+Documents that share any run of eight words are compared.  Their common runs
+are joined to equal stretches; stretches in the same order in both texts are
+chained, with a cost for the gaps between them; chains are then aligned word by
+word and extended.
 """
 
 from __future__ import annotations
 
+import heapq
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,79 +18,118 @@ from pyspark.sql.window import Window
 
 from starling._shipping import ship_with_tasks
 from starling.llm.tables import saved
-from starling.llm.words import each_slice, shingles, split_words
+from starling.llm.words import Words, each_slice, mixed, shingles, split_words
 
 ship_with_tasks(__name__)
 
 SEED_WORDS = 8
-#: Of any 16 neighbouring runs at least one is a seed, so 23 equal words always share one.
-_SPACING = 16
 _GAP_COST = 0.25
 _LONGEST_GAP = 40
 
 
-def _sliding(function: np.ufunc, x: np.ndarray, size: int) -> np.ndarray:
-    """``function`` over every ``size`` neighbouring values (``size`` is a power of two)."""
-    step = 1
-    while step < size:
-        x = function(x[:-step], x[step:])
-        step *= 2
-    return x
-
-
-def choose_seeds(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Places of the runs that are the least of some 16 neighbours in their own text."""
-    counts, pad = np.diff(first), _SPACING - 1
-    top = np.uint64(2**64 - 1)
-    # Padding between texts keeps the choice in one text independent of the others.
-    at = np.arange(len(hashes)) + pad * (1 + np.repeat(np.arange(len(counts)), counts))
-    spaced = np.full(len(hashes) + pad * (len(counts) + 1), top, np.uint64)
-    spaced[at] = hashes
-    least = _sliding(np.minimum, spaced, _SPACING)
-    return np.flatnonzero(_sliding(np.maximum, np.where(least == top, 0, least), _SPACING)[at - pad] == hashes)
-
-
 def _sketch(part: pa.RecordBatch) -> pa.RecordBatch:
-    """Each text's seeds with their places, and all its words as 16-bit hashes."""
+    """All words of each text as 16-bit hashes."""
     words = split_words(part.column("text"))
-    hashes, first = shingles(words, SEED_WORDS)
-    chosen = choose_seeds(hashes, first)
-    ends = np.searchsorted(chosen, first)
-    place = chosen - np.repeat(first[:-1], np.diff(ends))
     small = (words.hashes & np.uint64(0xFFFF)).astype("<u2")
     return pa.record_batch({
         "text_hash": part.column("text_hash"),
-        "seeds": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(hashes[chosen].view(np.int64))),
-        "places": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(place, pa.int32())),
         "words": pa.array([small[a:b].tobytes() for a, b in zip(words.first[:-1], words.first[1:])], pa.binary()),
     })
 
 
-def best_chains(a: np.ndarray, b: np.ndarray) -> list[list[int]]:
-    """Chain seeds at places ``a`` and ``b`` of two texts (sorted by ``a``) so that both increase along each chain.
+def _seeds(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of eight words of each sketched text, and where those of each text begin."""
+    texts = column.to_pylist()
+    first = np.concatenate([[0], np.cumsum([len(t) // 2 for t in texts], dtype=np.int64)])
+    none = np.zeros(0, np.int64)
+    return shingles(Words(mixed(np.frombuffer(b"".join(texts), "<u2").astype(np.uint64) + np.uint64(1)), first, none, none, none), SEED_WORDS)
+
+
+def _dealt(buckets: int):
+    """Deal the seeds of a slice of texts out to ``buckets`` by hash, each with the number of its text."""
+
+    def deal(part: pa.RecordBatch) -> pa.RecordBatch:
+        hashes, first = _seeds(part.column("words"))
+        text = np.repeat(np.asarray(part.column("number")), np.diff(first))
+        bucket = ((hashes & np.uint64(0xFFFF)) * np.uint64(buckets) >> np.uint64(16)).astype(np.uint16)
+        order = np.argsort(bucket, kind="stable")
+        ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        # The bucket stands for the lowest two bytes.  Text numbers go byte by byte, as most of their bytes are alike.
+        runs, text = hashes[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:], text[order].astype("<i8").view(np.uint8).reshape(-1, 8)
+        some = np.flatnonzero(np.diff(ends))
+        return pa.record_batch({
+            "bucket": pa.array(some, pa.int32()),
+            "runs": pa.array([runs[ends[i] : ends[i + 1]].tobytes() for i in some], pa.binary()),
+            "texts": pa.array([text[ends[i] : ends[i + 1]].T.tobytes() for i in some], pa.binary()),
+        })
+
+    return deal
+
+
+def _partners(bucket: pa.Table) -> pa.Table:
+    """Pair each text that holds a seed of the bucket with the first text that holds it."""
+    runs = np.zeros((sum(map(len, held := bucket.column("runs").to_pylist())) // 6, 8), np.uint8)
+    runs[:, 2:] = np.frombuffer(b"".join(held), np.uint8).reshape(-1, 6)
+    texts = np.concatenate([np.ascontiguousarray(np.frombuffer(t, np.uint8).reshape(8, -1).T).view("<i8").ravel() for t in bucket.column("texts").to_pylist()])
+    runs = runs.view("<u8").ravel()
+    order = np.argsort(runs)
+    runs, texts = runs[order], texts[order]
+    starts = np.flatnonzero(np.concatenate([[True], runs[1:] != runs[:-1]]))
+    least = np.repeat(np.minimum.reduceat(texts, starts), np.diff(np.append(starts, len(runs))))
+    apart = texts != least
+    return pa.table({"number": texts[apart], "other_number": least[apart]})
+
+
+def common_stretches(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches of common seeds of two texts: where they start in each, and how many seeds follow the first.
+
+    Every place of a seed in one text is matched with its first place in the other.
+    """
+    found = []
+    for one, two in ((x, y), (y, x)):
+        values, places = np.unique(two, return_index=True)
+        at = np.minimum(np.searchsorted(values, one), len(values) - 1)
+        here = np.flatnonzero(values[at] == one)
+        found.append((here, places[at[here]]))
+    a, b = np.concatenate([found[0][0], found[1][1]]), np.concatenate([found[0][1], found[1][0]])
+    shift, a = np.unique(np.stack([b - a, a]), axis=1) if len(a) else (a, a)
+    starts = np.flatnonzero(np.concatenate([[True], (np.diff(shift) != 0) | (np.diff(a) != 1)])) if len(a) else a
+    more = np.diff(np.append(starts, len(a))) - 1
+    a, b = a[starts], (a + shift)[starts]
+    order = np.lexsort((b, a))
+    return a[order], b[order], more[order]
+
 
-    A seed adds its words and costs a quarter of the words skipped in either
-    text since the one before.  A Fenwick tree over ``b`` gives the best chain
-    that a seed can continue.  Returns the seeds of each chain, best chain first.
+def best_chains(a: np.ndarray, b: np.ndarray, more: np.ndarray) -> list[list[int]]:
+    """Chain the stretches of two texts (see ``common_stretches``) so that both places increase along each chain.
+
+    A stretch adds its words and costs a quarter of the words skipped in either
+    text since the one before.  A Fenwick tree over the places in the second
+    text gives the best chain that a stretch can continue.  Returns the
+    stretches of each chain, best chain first.
     """
-    rank = np.unique(b, return_inverse=True)[1] + 1
-    tree: list[tuple[float, int]] = [(-np.inf, -1)] * (int(rank.max()) + 1)
+    if len(a) == 1:
+        return [[0]]
+    last = np.unique(b + more)
+    rank, upto = (np.searchsorted(last, b + more) + 1).tolist(), np.searchsorted(last, b).tolist()
+    a, b, more = a.tolist(), b.tolist(), more.tolist()
+    tree: list[tuple[float, int]] = [(-np.inf, -1)] * (len(last) + 1)
     score, before, waiting = [0.0] * len(a), [-1] * len(a), []
     for j in range(len(a)):
-        while waiting and a[waiting[0]] < a[j]:  # seeds at the same place of one text can't follow each other
-            i = waiting.pop(0)
-            entry, r = (score[i] + _GAP_COST * float(a[i] + b[i]), i), int(rank[i])
+        while waiting and waiting[0][0] < a[j]:  # a stretch can only follow those whose last seed starts before it
+            _, i = heapq.heappop(waiting)
+            entry, r = (score[i] + _GAP_COST * (a[i] + b[i] + 2 * (more[i] + SEED_WORDS)), i), rank[i]
             while r < len(tree):
                 tree[r] = max(tree[r], entry)
                 r += r & -r
-        best, r = (-np.inf, -1), int(rank[j]) - 1
+        best, r = (-np.inf, -1), upto[j]
         while r > 0:
             best = max(best, tree[r])
             r -= r & -r
-        gained = best[0] - _GAP_COST * float(a[j] + b[j])
-        score[j] = SEED_WORDS + max(0.0, gained)
+        gained = best[0] - _GAP_COST * (a[j] + b[j])
+        score[j] = SEED_WORDS + more[j] + max(0.0, gained)
         before[j] = best[1] if gained > 0 else -1
-        waiting.append(j)
+        heapq.heappush(waiting, (a[j] + more[j], j))
     chains, used = [], [False] * len(a)
     for j in sorted(range(len(a)), key=lambda j: -score[j]):
         chain = []
@@ -119,32 +161,38 @@ def _equal_between(x: np.ndarray, y: np.ndarray) -> int:
     return int((left + right[::-1]).max())
 
 
-def align(x: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray, alike: float = 0.7) -> list[tuple[int, int, int, int]]:
+def align(x: np.ndarray, y: np.ndarray, a: np.ndarray, b: np.ndarray, more: np.ndarray, alike: float = 0.7) -> list[tuple[int, int, int, int]]:
     """Passages that two texts share, as word ranges (start and end in ``x``, start and end in ``y``).
 
-    ``a`` and ``b`` are the places of their common seeds.  At least the share ``alike`` of a passage's words are equal.
+    ``a``, ``b`` and ``more`` are their common stretches.  At least the share
+    ``alike`` of a passage's words are equal; a chain with fewer is cut at its
+    widest gap.
     """
-    order = np.lexsort((b, a))
-    a, b = a[order], b[order]
     found = []
-    for chain in best_chains(a, b):
-        ca, cb = a[chain], b[chain]
-        breaks = np.flatnonzero(np.maximum(np.diff(ca), np.diff(cb)) > _LONGEST_GAP) + 1
-        for pa_, pb in zip(np.split(ca, breaks), np.split(cb, breaks)):
-            equal = sum(_equal_between(x[i:j], y[k:m]) for i, j, k, m in zip(pa_, pa_[1:], pb, pb[1:]))
-            i, k = pa_[0], pb[0]
-            j, m = min(pa_[-1] + SEED_WORDS, len(x)), min(pb[-1] + SEED_WORDS, len(y))
-            if equal + SEED_WORDS >= alike * max(j - i, m - k):
-                back, on = _extension(x[:i][::-1], y[:k][::-1]), _extension(x[j:], y[m:])
-                found.append((int(i - back), int(j + on), int(k - back), int(m + on)))
+    for chain in best_chains(a, b, more):
+        ca, cb, cm = a[chain], b[chain], more[chain]
+        gaps = np.maximum(ca[1:] - ca[:-1], cb[1:] - cb[:-1]) - cm[:-1]
+        equal = np.cumsum([0, *(_equal_between(x[i:j], y[k:m]) for i, j, k, m in zip(ca, ca[1:], cb, cb[1:]))])
+        parts = [(0, len(chain) - 1)]
+        while parts:
+            f, t = parts.pop()
+            i, k = ca[f], cb[f]
+            j, m = min(ca[t] + cm[t] + SEED_WORDS, len(x)), min(cb[t] + cm[t] + SEED_WORDS, len(y))
+            if f < t and (gaps[f:t].max() > _LONGEST_GAP or equal[t] - equal[f] + cm[t] + SEED_WORDS < alike * max(j - i, m - k)):
+                cut = f + int(np.argmax(gaps[f:t]))
+                parts += [(f, cut), (cut + 1, t)]
+                continue
+            back, on = _extension(x[:i][::-1], y[:k][::-1]), _extension(x[j:], y[m:])
+            found.append((int(i - back), int(j + on), int(k - back), int(m + on)))
     return found
 
 
 def _align_rows(part: pa.RecordBatch) -> pa.RecordBatch:
     rows: list[tuple[int, int, int, int]] = []
-    for text, other, seeds, x, y in zip(*(part.column(c).to_pylist() for c in ("text_hash", "other", "matches", "words", "other_words"))):
-        a, b = np.array([(s["place"], s["other_place"]) for s in seeds]).T
-        for i, j, k, m in align(np.frombuffer(x, "<u2"), np.frombuffer(y, "<u2"), a, b):
+    (ha, fa), (hb, fb) = _seeds(part.column("words")), _seeds(part.column("other_words"))
+    for n, (text, other, x, y) in enumerate(zip(*(part.column(c).to_pylist() for c in ("text_hash", "other", "words", "other_words")))):
+        stretches = common_stretches(ha[fa[n] : fa[n + 1]], hb[fb[n] : fb[n + 1]])
+        for i, j, k, m in align(np.frombuffer(x, "<u2"), np.frombuffer(y, "<u2"), *stretches):
             rows += [(text, other, i, j), (other, text, k, m)]
     columns = list(zip(*rows)) or [[]] * 4
     kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32())
@@ -154,8 +202,8 @@ def _align_rows(part: pa.RecordBatch) -> pa.RecordBatch:
 def repeated_passages(docs: DataFrame, least_words: int = 50, id_col: str = "doc_id") -> DataFrame:
     """List the passages of ``least_words`` words or more that each document shares with others.
 
-    Every text that holds a seed is compared with one text of those that hold
-    it, so a passage in very many documents costs one comparison each.
+    Every text that holds a run of eight words is compared with one text of
+    those that hold it, so a passage in very many documents costs one comparison each.
     Neighbouring shared stretches are joined, whichever texts they come from.
 
     Returns ``id``, ``start`` and ``end`` (word numbers from 0, end exclusive)
@@ -164,21 +212,20 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, id_col: str = "doc
     texts, and texts that share nothing, have no passages.
     """
     texts = docs.where(F.col("text").isNotNull()).select(F.col(id_col).alias("id"), F.xxhash64("text").alias("text_hash"), "text")
-    sketched = saved(texts.select("text_hash", "text").mapInArrow(each_slice(_sketch, "text"), "text_hash long, seeds array<long>, places array<int>, words binary"), "sketched")
-    seeds = sketched.select("text_hash", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select("text_hash", F.col("s.seeds").alias("seed"), F.col("s.places").alias("place"))
-    common = seeds.groupBy("seed").agg(F.min(F.struct("text_hash", "place")).alias("least"), F.max("text_hash").alias("most")).where("least.text_hash < most")
-    common = saved(common.select("seed", F.col("least.text_hash").alias("other"), F.col("least.place").alias("other_place")), "common")
-    matches = seeds.join(common, "seed").where("text_hash <> other").groupBy("text_hash", "other").agg(F.collect_set(F.struct("place", "other_place")).alias("matches"))
-    matches = saved(matches, "matches")
-    involved = matches.select("text_hash").union(matches.select("other")).distinct()
-    words = saved(sketched.select("text_hash", "words").join(involved, "text_hash").groupBy("text_hash").agg(F.first("words").alias("words")), "words")
-    both = matches.join(words, "text_hash").join(words.select(F.col("text_hash").alias("other"), F.col("words").alias("other_words")), "other")
-    shared = both.select("text_hash", "other", "matches", "words", "other_words").mapInArrow(each_slice(_align_rows, "words", "other_words"), "text_hash long, other long, start int, end int")
+    sketched = texts.select("text_hash", "text").mapInArrow(each_slice(_sketch, "text"), "text_hash long, words binary")
+    words = saved(sketched.groupBy("text_hash").agg(F.first("words").alias("words")).withColumn("number", F.monotonically_increasing_id()), "words")
+    total = words.agg(F.sum(F.octet_length("words"))).first()[0] or 0
+    # Many small buckets spread evenly; from some billion words on, each holds about four million.
+    buckets = min(2**16, max(1, min(1024, total // 4096), total >> 23))
+    dealt = words.select("number", "words").mapInArrow(each_slice(_dealt(buckets), "words"), "bucket int, runs binary, texts binary")
+    pairs = saved(dealt.groupBy("bucket").applyInArrow(_partners, "number long, other_number long").distinct(), "pairs")
+    both = pairs.join(words, "number").join(words.select(F.col("number").alias("other_number"), F.col("text_hash").alias("other"), F.col("words").alias("other_words")), "other_number")
+    shared = both.select("text_hash", "other", "words", "other_words").mapInArrow(each_slice(_align_rows, "words", "other_words"), "text_hash long, other long, start int, end int")
     shared = saved(shared.groupBy("text_hash", "start", "end").agg(F.min("other").alias("other")), "shared")
 
     copies = texts.groupBy("text_hash").agg(F.min("id").alias("least"), F.count("*").alias("rows"))
     ids = saved(copies, "copies")
-    whole = ids.where("rows > 1").join(sketched.select("text_hash", F.expr("cast(octet_length(words) / 2 as int)").alias("end")).distinct(), "text_hash")
+    whole = ids.where("rows > 1").join(words.select("text_hash", F.expr("cast(octet_length(words) / 2 as int)").alias("end")), "text_hash")
     spans = shared.join(ids.select(F.col("text_hash").alias("other"), F.col("least").alias("other_id")), "other").select("text_hash", "start", "end", "other_id")
     spans = spans.union(whole.select("text_hash", F.lit(0), "end", "least"))
     in_text = Window.partitionBy("text_hash").orderBy("start", "end")

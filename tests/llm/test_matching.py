@@ -65,6 +65,25 @@ def test_repeated_passages_are_found_where_words_differ(docs_of, odd_docs):
     assert {(r.id, r.start) for r in repeated_passages(odd_docs).collect()} == {(8, 0)}
 
 
+def test_passages_with_a_changed_word_every_few_words_are_found(docs_of):
+    texts, expected = [], {}
+    for i in range(24):
+        passage = prose(100 + i, 60).split()
+        # Made-up edits, so that no two copies share more than 9 to 14 words in a row.
+        edited = [f"edit{j}" if j % (10 + i % 6) == 9 else w for j, w in enumerate(passage)]
+        texts += [f"{prose(200 + i, 40)} {' '.join(passage)} {prose(300 + i, 40)}", f"{prose(400 + i, 30)} {' '.join(edited)} {prose(500 + i, 40)}"]
+        last = max(j for j in range(60) if passage[j] != edited[j])
+        end = 60 if last < 57 else last  # one or two equal words don't outweigh a changed one
+        expected |= {2 * i: (40, 40 + end, 2 * i + 1), 2 * i + 1: (30, 30 + end, 2 * i)}
+    assert {r.id: (r.start, r.end, r.other_id) for r in repeated_passages(docs_of(texts)).collect()} == expected
+
+
+def test_a_whole_passage_survives_a_shorter_one_nearby(docs_of):
+    long, short = prose(60, 52), prose(61, 30)
+    texts = [f"{long} {prose(62 + i, 38)} {short}" for i in range(2)]
+    assert {(r.id, r.start, r.end) for r in repeated_passages(docs_of(texts)).collect()} == {(0, 0, 52), (1, 0, 52)}
+
+
 def test_groups_of_edited_copies_equal_those_of_comparing_all_pairs(docs_of):
     """Copies with few to many edits: some are linked through others only, some to none."""
     rng, base = random.Random(5), prose(30, 100).split()
