@@ -55,6 +55,7 @@ def adaptive_limits(measured: DataFrame, by: list[str], spread: float = 3.0, few
 
     The quartiles come from KLL sketches, which tasks fill for their own rows
     and Spark merges.  Groups of fewer than ``fewest`` rows get no limits.
+    An empty ``by`` makes all rows one group.
     """
     sketches = measured.groupBy(*by).agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]).where(F.col("n") >= fewest)
 
@@ -70,8 +71,9 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
 
     ``base_failed`` marks texts of fewer than 20 words and those with more than
     30 % of their words in repeated runs.  The others are kept unless a measure
-    lies beyond the limit of their language and source, or of their language
-    where the source is small.  Null languages and sources are groups too.
+    lies beyond the limit of their language and source, of their language where
+    the source is small, or of all documents where the language is small too.
+    Null languages and sources are groups too.
     """
     share = lambda part, whole: F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0)).cast("double")
     measured = saved(text_measures(docs), "measures").select(
@@ -81,8 +83,9 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     )
     fine = saved(adaptive_limits(measured, ["lang_group", "source_group"]), "limits")
     wide = saved(adaptive_limits(measured, ["lang_group"]), "limits").select("lang_group", *[F.col(f"{m}_limit").alias(f"{m}_wide") for m in MEASURES])
-    judged = measured.join(fine, ["lang_group", "source_group"], "left").join(wide, "lang_group", "left")
-    beyond = [F.coalesce(F.col(m) > F.coalesce(f"{m}_limit", f"{m}_wide"), F.lit(False)) for m in MEASURES]
+    overall = saved(adaptive_limits(measured, [], fewest=1), "limits").select(*[F.col(f"{m}_limit").alias(f"{m}_overall") for m in MEASURES])
+    judged = measured.join(fine, ["lang_group", "source_group"], "left").join(wide, "lang_group", "left").crossJoin(F.broadcast(overall))
+    beyond = [F.col(m) > F.coalesce(f"{m}_limit", f"{m}_wide", f"{m}_overall") for m in MEASURES]
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),

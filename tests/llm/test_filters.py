@@ -36,6 +36,15 @@ def test_limits_adapt_to_the_source(spark):
     assert [r.doc_id for r in dropped.collect()] == [200]
 
 
+def test_documents_of_rare_languages_are_judged_too(spark):
+    # Made-up texts: a language of ten documents, one of them full of bars; then that language alone.
+    rows = [(i, prose(i, 40), "en", "prose") for i in range(60)] + [(100 + i, prose(100 + i, 40), "is", "prose") for i in range(9)]
+    docs = spark.createDataFrame(rows + [(200, " | ".join(prose(9, 40).split()), "is", "prose")], "doc_id long, text string, lang string, source string")
+    for some in (docs, docs.where("lang = 'is'")):
+        assert [r.doc_id for r in quality_verdicts(some).where("not kept").collect()] == [200]
+    assert quality_verdicts(docs.limit(0)).count() == 0
+
+
 def test_captures_meet_the_list_of_their_day(spark):
     day = lambda n: datetime.date(2024, 1, 1) + datetime.timedelta(n)
     entries = [("Bad.com", True, day(10)), ("bad.com", True, day(20)), ("bad.com", False, day(90)), ("a.bad.com", True, day(30)), (None, True, day(1)), ("tie.org", True, day(5)), ("tie.org", False, day(5))]
