@@ -22,9 +22,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-copies: the one with the smallest id."""
+    """Keep one document of each group of near-copies: the one with the smallest id, and of several texts with that id the one with the smallest hash."""
     groups = near_dedup.near_duplicates(docs)
-    first = groups.where(F.col("id").eqNullSafe(F.col("group_id"))).select(F.struct("id", "text_hash").alias("_key")).distinct()
+    first = groups.select(F.col("first_key").alias("_key")).distinct()
     rows = docs.select(row_key().alias("_key"), F.struct(*docs.columns).alias("_row")).join(saved(first, "kept"), "_key")
     # Fully repeated rows share a key; one of them stays.
     return rows.withColumn("_nth", F.row_number().over(Window.partitionBy("_key").orderBy("_key"))).where("_nth = 1").select("_row.*")

@@ -184,7 +184,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 12, r
     then compared with all others that they can be similar to, so no candidate
     link between components is left out (see ``shared_weights``).
 
-    Returns one row per row of ``docs``: ``id``, ``text_hash`` and ``group_id``.
+    Returns one row per row of ``docs``: ``id``, ``text_hash``, ``group_id`` and
+    ``first_key``, the smallest id with its smallest text hash (see ``row_key``),
+    which names one text of the group even where ids are null or repeat.
     Null and wordless texts form groups of their own rows alone (rows of one id).
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
@@ -225,6 +227,6 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 12, r
 
     signed = signed.select("key", "content").join(groups.withColumnRenamed("node", "content"), "content", "left").select("key", F.coalesce("component", "content").alias("node"))
     grouped = saved(signed.join(merged, "node", "left").select("key", F.coalesce("component", "node").alias("component")), "grouped")
-    least = saved(grouped.groupBy("component").agg(F.min("key.id").alias("group_id")), "groups")
-    grouped = grouped.join(least, "component").select("key", "group_id").distinct()
-    return docs.select(row_key().alias("key")).join(grouped, "key", "left").select("key.*", F.coalesce("group_id", "key.id").alias("group_id"))
+    least = saved(grouped.groupBy("component").agg(F.min("key.id").alias("group_id"), F.coalesce(F.min(F.when(F.col("key.id").isNotNull(), F.col("key"))), F.min("key")).alias("first_key")), "groups")
+    grouped = grouped.join(least, "component").select("key", "group_id", "first_key").distinct()
+    return docs.select(row_key().alias("key")).join(grouped, "key", "left").select("key.*", F.coalesce("group_id", "key.id").alias("group_id"), F.coalesce("first_key", "key").alias("first_key"))

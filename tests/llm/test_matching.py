@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
+from corpus_pipeline import drop_near_duplicates
 from starling.llm.decontamination import contamination
 from starling.llm.near_dedup import CELLS, near_duplicates, shingle_weights
 from starling.llm.substring_dedup import repeated_passages
@@ -54,6 +55,14 @@ def test_near_copies_share_a_group_and_others_do_not(docs_of, odd_docs):
     assert {r.id: r.group_id for r in rows} == {i: 5 if i == 6 else i for i in range(10)}
 
 
+def test_one_near_copy_stays_where_ids_repeat_or_are_null(spark):
+    base = prose(70, 200)
+    for ids in ((1, 1, 1), (None, None, None), (None, 2, 2)):
+        rows = [(i, f"{base} {end}") for i, end in zip(ids, ("one", "two", "three"))] + [(9, prose(71)), (9, None)]
+        kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+        assert sorted(str(r.text)[:20] for r in kept) == sorted([base[:20], prose(71)[:20], "None"])
+
+
 def test_repeated_passages_are_found_where_words_differ(docs_of, odd_docs):
     passage = prose(20, 80).split()
     fuzzy = [*passage]
