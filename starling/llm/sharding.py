@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starling._shipping import ship_with_tasks
-from starling.llm.tables import number_rows
+from starling.llm.tables import number_rows, saved
 
 ship_with_tasks(__name__)
 
@@ -43,9 +43,10 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def text_rank(col: str) -> Column:
-    """A number that orders strings by their first six bytes; null comes first."""
-    return F.coalesce(F.conv(F.rpad(F.hex(F.substring(F.encode(F.col(col), "UTF-8"), 1, 6)), 12, "0"), 16, 10).cast("long") + 1, F.lit(0))
+def with_rank(rows: DataFrame, col: str) -> DataFrame:
+    """Replace the strings in ``col`` by ``<col>_rank``, their place among its distinct values from 1; null has 0."""
+    ranks = saved(number_rows(rows.select(col).where(F.col(col).isNotNull()).distinct(), col, to="_rank"), "ranks")
+    return rows.join(ranks, col, "left").withColumn(f"{col}_rank", F.coalesce("_rank", F.lit(0))).drop(col, "_rank")
 
 
 def curve_positions(docs: DataFrame, dimensions: dict[str, Column], bits: int = 5) -> DataFrame:
@@ -76,9 +77,10 @@ def shard_by_curve(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", te
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     meta = docs.select(
-        F.col(id_col).alias("id"), text_rank("lang").alias("lang_rank"), text_rank("source").alias("source_rank"),
+        F.col(id_col).alias("id"), "lang", "source",
         (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
     )
+    meta = with_rank(with_rank(meta, "lang"), "source")
     placed = curve_positions(meta, {"lang": F.col("lang_rank"), "source": F.col("source_rank"), "size": F.col("size")})
     numbered = number_rows(placed, "curve", "lang_rank", "source_rank", "size", "text_crc32", "id")
     total = docs.count()

@@ -40,6 +40,12 @@ def test_the_curve_visits_neighbouring_cells():
     assert (np.abs(np.diff(cells[order], axis=0)).sum(1) == 1).all()
 
 
+def test_sources_that_begin_alike_lie_apart(spark):
+    rows = [(i, "same text", "en", f"crawl-2023-{i % 4}") for i in range(40)]
+    shards = shard_by_curve(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), shards=4).toPandas()
+    assert (shards.groupby("shard").doc_id.agg(lambda ids: len(set(ids % 4))) == 1).all()
+
+
 def test_shards_are_even_and_slots_have_no_gaps(odd_docs):
     rows = shard_by_curve(odd_docs, shards=4).toPandas()
     sizes = rows.groupby("shard").size()
