@@ -83,16 +83,22 @@ def _partners(bucket: pa.Table) -> pa.Table:
 def common_stretches(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Stretches of common seeds of two texts: where they start in each, and how many seeds follow the first.
 
-    Every place of a seed in one text is matched with its first place in the other.
+    Every place of a seed in one text has a match in the other: the first place
+    matches the first, the second the second, and so on, beginning again where
+    the other text has fewer.
     """
+    orders = [np.argsort(t, kind="stable") for t in (x, y)]
     found = []
-    for one, two in ((x, y), (y, x)):
-        values, places = np.unique(two, return_index=True)
-        at = np.minimum(np.searchsorted(values, one), len(values) - 1)
-        here = np.flatnonzero(values[at] == one)
-        found.append((here, places[at[here]]))
+    for one, two, in_one, in_two in ((x, y, *orders), (y, x, *orders[::-1])):
+        one, two = one[in_one], two[in_two]
+        start = np.searchsorted(two, one)
+        count = np.searchsorted(two, one, "right") - start
+        here = np.flatnonzero(count)
+        nth = here - np.searchsorted(one, one[here])
+        found.append((in_one[here], in_two[start[here] + nth % count[here]]))
     a, b = np.concatenate([found[0][0], found[1][1]]), np.concatenate([found[0][1], found[1][0]])
-    shift, a = np.unique(np.stack([b - a, a]), axis=1) if len(a) else (a, a)
+    keys = np.unique((b - a + len(x)) << 32 | a)
+    shift, a = (keys >> 32) - len(x), keys & (2**32 - 1)
     starts = np.flatnonzero(np.concatenate([[True], (np.diff(shift) != 0) | (np.diff(a) != 1)])) if len(a) else a
     more = np.diff(np.append(starts, len(a))) - 1
     a, b = a[starts], (a + shift)[starts]
