@@ -1,7 +1,7 @@
-"""The corpus operators over a folder of tables (``documents``, ``benchmark``, ``labels``), with production settings.
+"""The corpus operators over a folder of tables (``documents``, ``benchmark``, ``labels``, ``pages``), with production settings.
 
 Every function takes the session and the folder and returns one row for each
-document, or for each piece of one, over the whole table.
+document or page, or for each piece of one, over the whole table.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.llm import decontamination, near_dedup, packing, pii, quality_model, quality_rules, sharding, substring_dedup, toxicity
+from starling.llm import decontamination, html_text, near_dedup, packing, pii, quality_model, quality_rules, sharding, substring_dedup, toxicity
 from starling.llm.labels import held_out
 
 
@@ -75,3 +75,9 @@ def toxicity_predictions(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = _table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "labels")
     scored = toxicity.toxic_spans(docs, toxicity.learn_tagger(docs, labels))
     return scored.select("doc_id", held_out().alias("held_out"), F.col("toxic_score").alias("score"), (F.col("toxic_score") >= 0.5).cast("int").alias("predicted"), "toxic_spans")
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of each web page, without menus, adverts and other parts of the page."""
+    pages = html_text.article_texts(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
