@@ -26,6 +26,18 @@ USER_INTEREST_VECTORS_SQL = (
     "(SELECT user_id, unnest(categories) AS category FROM liked_cats) GROUP BY user_id, category"
 )
 
+SIMILAR_PRODUCTS_SQL = (
+    f"{_LIKED}, likes AS (SELECT DISTINCT user_id, product_id FROM liked), "
+    "sizes AS (SELECT product_id, count(*) AS size FROM likes GROUP BY product_id), "
+    "pairs AS (SELECT a.product_id, b.product_id AS similar_id, count(*) AS n_common FROM likes a JOIN likes b USING (user_id) "
+    "WHERE a.product_id <> b.product_id GROUP BY ALL), "
+    "scored AS (SELECT p.*, n_common / (a.size + b.size - n_common) AS similarity FROM pairs p "
+    "JOIN sizes a USING (product_id) JOIN sizes b ON b.product_id = p.similar_id), "
+    "ranked AS (SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY similarity DESC, n_common DESC, similar_id) AS rank FROM scored) "
+    "SELECT r.product_id, CAST(rank AS INT) AS rank, similar_id, c.name, similarity, n_common "
+    "FROM ranked r LEFT JOIN catalog c ON c.product_id = similar_id WHERE rank <= 10"
+)
+
 # Vectors over all ratings, new users included, and the new users as targets.
 _ALL = (
     f"WITH {ratings_cte('id')}, {catalog_cte()}, {new_ratings_cte()}, "

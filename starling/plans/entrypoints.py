@@ -473,3 +473,11 @@ def nearest_users_without_self(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = run.read("interest_vectors")
     targets = neighbors.target_user_vectors(vectors, jobs.new_users(run))
     return neighbors.nearest_users(targets, vectors, k=10, include_self=False)
+
+
+def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten products most liked by the same users as each product, named."""
+    run = _ingested(spark, data_dir, "ratings", "catalog")
+    if not run.done("similar_products"):
+        jobs.list_similar_products(run)
+    return run.read("similar_products")

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.operators import als, ingest, neighbors, onboarding, ratings
+from starling.operators.similar_products import similar_products
 from starling.plans import tables
 
 RATING_SCHEMA = "user_id int, product_id int, rating double"
@@ -208,6 +209,16 @@ def all_users_nearest(run: Run, k: int = 10) -> DataFrame:
     return run.write(top, "neighbor_graph")
 
 
+def list_similar_products(run: Run, k: int = 10) -> DataFrame:
+    """Write the ``k`` products most liked by the same reviewers as each product, for its page.
+
+    Needs the run's ratings and catalog."""
+    similar = similar_products(ratings.liked_ratings(run.read("ratings")), k)
+    names = run.read("catalog").select(F.col("product_id").alias("similar_id"), "name")
+    listed = similar.join(names, "similar_id", "left")
+    return run.write(listed.select("product_id", "rank", "similar_id", "name", "similarity", "n_common"), "similar_products")
+
+
 # -------------------------------------------------------------- end to end
 
 

@@ -46,6 +46,7 @@ CASES = [
     (E.neighbor_recommend, neighbors_sql.NEIGHBOR_RECOMMEND_SQL),
     (E.neighbor_recommend_unseen, neighbors_sql.NEIGHBOR_RECOMMEND_UNSEEN_SQL),
     (E.all_users_nearest, neighbors_sql.ALL_USERS_NEAREST_SQL),
+    (E.similar_products, neighbors_sql.SIMILAR_PRODUCTS_SQL),
     (E.data_quality_report, quality_sql.DATA_QUALITY_REPORT_SQL),
 ]
 
