@@ -148,7 +148,7 @@ def test_blocked_top_products_match_brute_force(spark):
     items[1] = (101, items[0][1])
     u = spark.createDataFrame(users, "user_id int, features array<float>")
     i = spark.createDataFrame(items, "product_id int, features array<float>")
-    got = top_products_by_dot(u, i, k=5, block_rows=16).collect()
+    got = top_products_by_dot(u, i, k=5, block_rows=16, product_rows=16).collect()
     imat = np.array([np.float32(v) for _, v in items], dtype=np.float64)
     ids = np.array([p for p, _ in items])
     for uid, vec in users:
@@ -196,7 +196,7 @@ def test_equal_products_rank_by_smaller_id(spark):
     users = spark.createDataFrame([(1, [0.3, 0.1, 0.7, 0.9])], "user_id int, features array<float>")
     items = spark.createDataFrame([(1000 + i, [0.1, 0.2, 0.3, 0.7]) for i in range(60)], "product_id int, features array<float>")
     seen = spark.createDataFrame([(1, 1001), (2, 1000)], "user_id int, product_id int")
-    top = lambda **args: [r.product_id for r in top_products_by_dot(users, items, k=4, block_rows=16, **args).orderBy("rank").collect()]
+    top = lambda **args: [r.product_id for r in top_products_by_dot(users, items, k=4, block_rows=16, product_rows=16, **args).orderBy("rank").collect()]
     assert top() == [1000, 1001, 1002, 1003]
     assert top(seen=seen) == [1000, 1002, 1003, 1004]
 
