@@ -49,6 +49,7 @@ def load_ratings(reviews: DataFrame, user_col: str = "id", strict: bool = False)
     ``user_col`` names the user key column (``id`` by default; the reviewer's
     display name ``review_username`` is the alternative).  With ``strict``,
     any unusable row raises instead of being left out (this runs one count).
+    ``all_or_no_ratings`` does the same while the ratings are read.
     """
     parsed = parse_reviews(reviews.select(user_col, "asins", "review_rating"), user_col=user_col)
     if strict:
@@ -58,6 +59,21 @@ def load_ratings(reviews: DataFrame, user_col: str = "id", strict: bool = False)
     return parsed.where(F.col("reason").isNull()).select("user_id", "product_id", "rating")
 
 
+#: How the error begins that an unusable row raises; the reason follows.
+UNUSABLE_ROW = "unusable review row: "
+
+
+def all_or_no_ratings(reviews: DataFrame) -> DataFrame:
+    """As ``load_ratings``, but the first unusable row ends whatever job reads the result with an error.
+
+    Rows are checked while they are read, so the feed is scanned once.
+    """
+    parsed = parse_reviews(reviews.select("id", "asins", "review_rating"))
+    # A filter is evaluated even by a job that needs none of the columns.
+    usable = F.when(F.col("reason").isNull(), F.lit(True)).otherwise(F.raise_error(F.concat(F.lit(UNUSABLE_ROW), "reason")).cast("boolean"))
+    return parsed.where(usable).select("user_id", "product_id", "rating")
+
+
 def review_quarantine(reviews: DataFrame) -> DataFrame:
     """Every review row that cannot become a rating, unchanged, with its reason."""
     parsed = parse_reviews(reviews)

@@ -481,3 +481,19 @@ def similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     if not run.done("similar_products"):
         jobs.list_similar_products(run)
     return run.read("similar_products")
+
+
+def tune_factor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The validation error of each rank and regularization of the factor model, and the choice."""
+    run = _onboarded(spark, data_dir)
+    if not run.done("tuned_factors", "tuning"):
+        jobs.choose_factor_model(run)
+    return run.read("tuning")
+
+
+def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each recommender brings back a new user's hidden favourite."""
+    run = _ingested(spark, data_dir, "ratings", "catalog")
+    if not run.done("hit_rates"):
+        jobs.measure_hit_rates(run, ingest_new_ratings(spark, data_dir))
+    return run.read("hit_rates")

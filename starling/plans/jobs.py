@@ -10,6 +10,7 @@ each other through these written tables, which also cuts long lineages.
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starling.operators import als, ingest, neighbors, onboarding, ratings
+from starling.operators.hit_rate import recommendation_hit_rate
+from starling.operators.model_selection import tune_factor_model
 from starling.operators.similar_products import similar_products
 from starling.plans import tables
 
@@ -96,6 +99,29 @@ def ingest_reviews(run: Run, reviews: DataFrame) -> DataFrame:
     return run.read("ratings")
 
 
+class UnusableReview(ValueError):
+    """A review row that can't become a rating ended a strict load; ``reason`` says what is wrong with it."""
+
+    def __init__(self, reason: str):
+        super().__init__(ingest.UNUSABLE_ROW + reason)
+        self.reason = reason
+
+
+def load_ratings_strict(run: Run, reviews: DataFrame) -> DataFrame:
+    """Write the ratings of a feed whole, or raise ``UnusableReview`` and publish nothing.
+
+    The write itself fails at the first unusable row that a task meets, and a
+    failed write never becomes a version of the table.
+    """
+    try:
+        return run.write(ingest.all_or_no_ratings(reviews), "strict_ratings")
+    except Exception as error:
+        found = re.search(f"{ingest.UNUSABLE_ROW}([a-z_ ]+)", str(error))
+        if found is None:
+            raise
+        raise UnusableReview(found[1].strip()) from error
+
+
 # --------------------------------------------------------------- onboarding
 
 
@@ -185,6 +211,16 @@ def recommend_als(run: Run, seed: int = 42, k: int = 10, num_blocks: int | None
     return run.write(named, "als_named_recommendations")
 
 
+def choose_factor_model(run: Run, seed: int = 42, num_blocks: int | None = None) -> DataFrame:
+    """Write the validation errors of nine factor models and the factors of the best one.
+
+    Needs the run's normalized ratings."""
+    split = run.write(ratings.train_test_split(run.read("normalized"), seed=seed), "split")
+    errors, factors = tune_factor_model(split, seed=seed, num_blocks=num_blocks)
+    run.write(factors, "tuned_factors")
+    return run.write(errors, "tuning")
+
+
 # --------------------------------------------------------------- neighbours
 
 
@@ -219,6 +255,14 @@ def list_similar_products(run: Run, k: int = 10) -> DataFrame:
     return run.write(listed.select("product_id", "rank", "similar_id", "name", "similarity", "n_common"), "similar_products")
 
 
+def measure_hit_rates(run: Run, onboarded: DataFrame, seed: int = 42, num_blocks: int | None = None) -> DataFrame:
+    """Write how often each recommender brings back a favourite that was hidden from it.
+
+    ``onboarded`` holds the ratings that new users gave when they joined; needs the run's ratings and catalog."""
+    all_ratings = ratings.append_ratings(run.read("ratings"), onboarded)
+    return run.write(recommendation_hit_rate(all_ratings, onboarded, run.read("catalog"), seed=seed, num_blocks=num_blocks), "hit_rates")
+
+
 # -------------------------------------------------------------- end to end
 
 
