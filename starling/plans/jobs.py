@@ -18,7 +18,7 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starling.operators import als, ingest, neighbors, onboarding, ratings
+from starling.operators import als, dense_keys, ingest, neighbors, onboarding, ratings
 from starling.operators.hit_rate import recommendation_hit_rate
 from starling.operators.model_selection import tune_factor_model
 from starling.operators.similar_products import similar_products
@@ -122,6 +122,22 @@ def load_ratings_strict(run: Run, reviews: DataFrame) -> DataFrame:
         raise UnusableReview(found[1].strip()) from error
 
 
+def assign_dense_keys(run: Run, reviews: DataFrame, *others: DataFrame) -> DataFrame:
+    """Add the keys that are new in ``reviews`` and other tables to the stored dictionary; write the ratings with its numbers.
+
+    Returns the whole dictionary (``role``, ``text``, ``key``).  All runs under
+    one folder share it; each adds a version that holds its new keys alone, and
+    only one may run at a time.
+    """
+    table = run.table("dense_keys")
+    if not run.done("dense_keys"):
+        known = tables.read_all(run.spark, table, dense_keys.DICTIONARY_SCHEMA)
+        tables.write_version(dense_keys.new_keys(dense_keys.key_texts(reviews, *others), known), table, run.run_id)
+    dictionary = tables.read_all(run.spark, table, dense_keys.DICTIONARY_SCHEMA)
+    run.write(dense_keys.load_ratings_by_dictionary(reviews, dictionary), "dense_ratings")
+    return dictionary
+
+
 # --------------------------------------------------------------- onboarding
 
 
