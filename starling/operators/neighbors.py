@@ -84,6 +84,12 @@ def nearest_users(
     return top.select("user_id", "rank", "neighbor_id", "similarity")
 
 
+def rank_nearest(found: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best of several lists of neighbours of each user, ranked as in ``nearest_users``."""
+    w = Window.partitionBy("user_id").orderBy(F.round("similarity", 6).desc(), F.col("neighbor_id"))
+    return found.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
 def liked_totals(liked: DataFrame) -> DataFrame:
     """Liked ratings summed per ``(user, product)``: the rows a neighbour contributes."""
     return liked.groupBy("user_id", "product_id").agg(

@@ -21,6 +21,8 @@ from starling.sources.onboarding import ANSWER_SCHEMA
 from starling.streaming import tables as sinks
 
 WINNER_SCHEMA = "id string, asins string, best struct<answered_at: timestamp, answer_id: bigint, value: int>"
+NEAREST_SCHEMA = "user_id int, rank int, neighbor_id int, similarity double, given bigint"
+RECOMMENDED_SCHEMA = "user_id int, rank int, product_id int, name string, score double"
 
 
 def answer_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
@@ -92,6 +94,34 @@ def start_answer_ingest(
                   checkpoint, available_now)
 
 
+def _before(spark: SparkSession, table: str, version: str, schema: str) -> DataFrame:
+    """The rows of the newest committed version of ``table`` that is older than ``version``."""
+    earlier = {v: folder for v, folder in tables.committed_versions(spark, table).items() if v < version}
+    return spark.read.schema(schema).parquet(earlier[max(earlier)]) if earlier else empty_frame(spark, schema)
+
+
+def _digest(*given: DataFrame) -> int:
+    """A number that tells whether some tables hold the same rows as before, in any order."""
+    sums = [df.agg(F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")), F.count("*")).first() for df in given]
+    return hash(tuple((int(total or 0), n) for total, n in sums)) % 2**62
+
+
+def _refresh_nearest(old: DataFrame, changed: DataFrame, targets: DataFrame, reviewers: DataFrame) -> DataFrame:
+    """The nearest users of all new users (vectors ``targets``) after those of ``changed`` changed.
+
+    Users who changed, or had one who did among their ``old`` neighbours, are
+    compared with everyone.  The others' lists can only have gained users who
+    changed, so they are compared with these alone.
+    """
+    moved = old.join(changed.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id", "left_semi").select("user_id")
+    stale = changed.union(moved).distinct().checkpoint()
+    anew = neighbors.nearest_users(targets.join(stale, "user_id", "left_semi"), reviewers.unionByName(targets))
+    rest = targets.join(stale, "user_id", "left_anti")
+    gained = neighbors.nearest_users(rest, targets.join(changed, "user_id", "left_semi"))
+    kept = old.join(stale, "user_id", "left_anti").select(gained.columns).unionByName(gained)
+    return anew.unionByName(neighbors.rank_nearest(kept))
+
+
 def start_neighbor_refresh(
     spark: SparkSession, prompts: DataFrame, review_ratings: DataFrame, catalog: DataFrame,
     source_dir: str, out_dir: str, checkpoint: str, available_now: bool = True, max_files: int | None = None,
@@ -99,31 +129,44 @@ def start_neighbor_refresh(
 ) -> StreamingQuery:
     """Keep every new user's neighbourhood recommendations current.
 
-    After a batch changes the new ratings, the recommendations of all new
-    users are recomputed against the ratings seen so far (a new user's
-    change can move them into another new user's neighbour list) and written
-    as the table's new version, so shrunken lists leave no stale rows.
-    ``review_ratings`` and ``catalog`` are static tables: the reviewers'
-    interests and liked ratings are computed once, as the stream starts, and
-    a batch adds only those of users with answers.
+    After a batch, neighbours are searched for users with new answers and for
+    those they are neighbours of (see ``_refresh_nearest``), and products are
+    scored again for users whose neighbours changed in any way.  Other users'
+    rows are copied to the tables' new versions, so shrunken lists leave no
+    stale rows.  ``review_ratings`` and ``catalog`` are static tables: the
+    reviewers' interests and liked ratings are computed once, as the stream
+    starts.  If they aren't what stored lists were made from, all lists are
+    made anew.
     """
     checkpoint_root(spark)
     vectors = neighbors.user_interest_vectors(review_ratings, catalog).checkpoint()
     liked = ratings.liked_ratings(review_ratings).checkpoint()
+    given = _digest(vectors, liked, catalog)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         _merge_winners(batch, prompts, out_dir, batch_id)
-        table = f"{out_dir}/neighbor_recommendations"
-        if tables.is_committed(spark, table, sinks.batch_version(spark, table, batch_id)):
+        table, lists = f"{out_dir}/neighbor_recommendations", f"{out_dir}/nearest_users"
+        version = sinks.batch_version(spark, table, batch_id)
+        if tables.is_committed(spark, table, version):
             return
-        new = current_new_ratings(spark, out_dir)
+        new = current_new_ratings(spark, out_dir).checkpoint()
         users = new.select("user_id").distinct()
         theirs = ratings.append_ratings(review_ratings.join(users, "user_id", "left_semi"), new)
-        targets = neighbors.user_interest_vectors(theirs, catalog)
-        near = neighbors.nearest_users(targets, vectors.join(users, "user_id", "left_anti").unionByName(targets))
+        targets = neighbors.user_interest_vectors(theirs, catalog).checkpoint()
+        old = _before(spark, lists, version, NEAREST_SCHEMA).where(F.col("given") == given).drop("given")
+        listed = _before(spark, table, version, RECOMMENDED_SCHEMA).join(old.select("user_id").distinct(), "user_id", "left_semi")
+        answered = batch.select(java_string_hash("id").alias("user_id"))
+        unknown = users.join(old, "user_id", "left_anti")
+        changed = users.join(answered.union(unknown), "user_id", "left_semi").checkpoint()
+        near = _refresh_nearest(old, changed, targets, vectors.join(users, "user_id", "left_anti"))
+        tables.write_version(near.withColumn("given", F.lit(given)), lists, version)
+        near = tables.read_latest(spark, lists, version).drop("given")
+        near_changed = old.unionByName(near).join(changed.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id", "left_semi")
+        touched = changed.union(near_changed.select("user_id")).distinct().checkpoint()
         all_liked = liked.join(users, "user_id", "left_anti").unionByName(ratings.liked_ratings(theirs))
-        scores = neighbors.neighbor_scores(near, all_liked, catalog)
-        sinks.replace_batch(neighbors.neighbor_recommend(scores, catalog, k), table, batch_id)
+        scores = neighbors.neighbor_scores(near.join(touched, "user_id", "left_semi"), all_liked, catalog)
+        fresh = neighbors.neighbor_recommend(scores, catalog, k)
+        sinks.replace_batch(fresh.unionByName(listed.join(touched, "user_id", "left_anti")), table, batch_id)
 
     return _start(answer_stream(spark, source_dir, max_files).writeStream.foreachBatch(write_batch),
                   checkpoint, available_now)

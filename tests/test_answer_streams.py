@@ -53,6 +53,27 @@ def test_neighbor_lists_equal_those_of_all_answers(spark, given):
     assert expected and bag(got.collect()) == bag(expected)
 
 
+def test_only_lists_that_a_batch_can_change_are_searched_again(spark, given, monkeypatch):
+    searched = []
+    search = answer_streams.neighbors.nearest_users
+
+    def nearest_users(targets, candidates, **options):
+        searched.append((targets.select("user_id").distinct().count(), candidates.select("user_id").distinct().count()))
+        return search(targets, candidates, **options)
+
+    monkeypatch.setattr(answer_streams.neighbors, "nearest_users", nearest_users)
+    root = tempfile.mkdtemp(prefix="starling-answers-")
+    everyone = [r.id for r in given["answers"].select("id").distinct().orderBy("id").collect()]
+    for late in (False, True):  # the last user answers after all others
+        given["answers"].where((F.col("id") == everyone[-1]) == late).write.mode("append").parquet(f"{root}/in")
+        answer_streams.start_neighbor_refresh(spark, given["prompts"], given["ratings"], given["catalog"], f"{root}/in", f"{root}/out", f"{root}/checkpoint").awaitTermination()
+    (first, _), _, (again, _), (others, compared) = searched
+    assert first > 10 * again > 0 and again + others == first + 1 and compared == 1
+    everything = ratings.append_ratings(given["ratings"], onboarding.ingest_new_ratings(given["prompts"], given["answers"]))
+    expected = neighbors.recommend_by_neighbors(everything, given["catalog"], answer_streams.current_new_ratings(spark, f"{root}/out"))["recommendations"]
+    assert bag(answer_streams.latest(spark, f"{root}/out/neighbor_recommendations", "user_id int").collect()) == bag(expected.collect())
+
+
 def test_factor_model_lists_cover_every_new_user(spark, given):
     model = als.fit_als(ratings.normalize_ratings(given["ratings"]))
     items = model.itemFactors.select(F.col("id").alias("product_id"), "features").cache()
