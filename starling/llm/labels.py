@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from starling.llm.words import counted_shingles, split_words, text_slices
 
@@ -15,17 +16,22 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 5 == 0, F.lit(False))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, positives: int, negatives: int) -> tuple[pa.Array, np.ndarray]:
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, positives: int, negatives: int, text_bytes: int = 4_000_000) -> tuple[pa.Array, np.ndarray]:
     """Texts and labels of up to ``positives`` and ``negatives`` documents, taken in hashed order of their ids.
 
-    Held-out documents are left out.  Near-copies are represented once, so a
-    phrase that one widely copied text holds doesn't pass for a common one.
-    Only the chosen ids, a bounded number, are sent to the tasks.
+    Held-out documents are left out.  The texts of either label come to at most
+    ``text_bytes``, however long single ones are and however often an id
+    repeats, as the sample is brought to the driver.  Near-copies are
+    represented once, so a phrase that one widely copied text holds doesn't
+    pass for a common one.  Only the chosen ids, a bounded number, are sent to
+    the tasks.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out()).select("doc_id", F.col(label).alias("label"))
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     chosen = [known.where(f"label = {value}").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for value, most in ((1, positives), (0, negatives))]
-    rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id").toArrow().sort_by("doc_id").combine_chunks()
+    found = docs.select("doc_id", "text", F.octet_length("text").alias("size")).where(F.col("size") <= text_bytes).join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+    so_far = F.sum("size").over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = found.withColumn("so_far", so_far).where(F.col("so_far") <= text_bytes).select("doc_id", "text", "label").toArrow().sort_by("doc_id").combine_chunks()
     if not rows.num_rows:
         return pa.array([], pa.string()), np.zeros(0)
     texts, least, at, done = rows["text"].combine_chunks(), [], [], 0

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starling._shipping import ship_with_tasks
 from starling.llm.components import connected_components
+from starling.llm.decontamination import may_hold, word_filter
 from starling.llm.tables import row_key, saved
 from starling.llm.words import counted_shingles, each_slice, mixed, sliced, split_words
 
@@ -169,6 +170,12 @@ def may_be_similar(similarity: float) -> Column:
     return common * (1 + similarity) >= similarity * (F.col("mass") + F.col("other_mass")) * (1 - 1e-5)
 
 
+def may_be_in(keys: DataFrame, key_col: str = "key") -> Column:
+    """Whether a row's ``key_col`` can be among ``keys`` (never false for one that is), so that a join needn't shuffle the texts of all others."""
+    held, bits = word_filter(keys.select(F.xxhash64("key").alias("word")), most_bits=2**25)
+    return may_hold(held, bits, F.xxhash64(F.xxhash64(key_col)))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 12, rows: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Give every document the smallest id of its group of near-copies.
 
@@ -198,7 +205,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, bands: int = 12, r
     members = saved(placed.join(shared, "bucket"), "members")
     # A text that shares many samples with many others is close to the middle of its group.
     wanted = saved(members.groupBy("content").agg(F.min("key").alias("key"), F.sum("texts").alias("reach")), "wanted")
-    texts = saved(docs.withColumn("key", row_key()).join(wanted, "key").select("content", "text").dropDuplicates(["content"]), "texts")
+    texts = saved(docs.withColumn("key", row_key()).where(may_be_in(wanted)).join(wanted, "key").select("content", "text").dropDuplicates(["content"]), "texts")
 
     typical = members.join(wanted.select("content", "reach"), "content").groupBy("bucket").agg(F.max(F.struct("reach", "content")).alias("x"))
     typical = saved(typical.select("bucket", F.col("x.content").alias("other")), "typical")

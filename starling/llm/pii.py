@@ -1,7 +1,8 @@
 """Find personal data by its form, and more of it by the words that usually stand before it.
 
 E-mail addresses, IP addresses, card numbers and phone numbers with a regular
-form are the seeds.  The words before them become patterns.  Patterns and the
+form are the seeds, and so are long hexadecimal strings.  The words before them,
+or the name they are assigned to, become patterns.  Patterns and the
 tokens found after them form a graph: a pattern is as reliable as its tokens, a
 token as credible as its patterns.  After a few rounds of scoring, reliable
 patterns mark tokens that no regular form covers.
@@ -9,6 +10,7 @@ patterns mark tokens that no regular form covers.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import numpy as np
@@ -28,7 +30,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Tokens that may be identifiers: at least six characters, one of them a digit or @.
-_TOKEN = re.compile(r"[^\s,;<>\"']{6,200}")
+_TOKEN = re.compile(r"[^\s,;<>\"']{6,}")
+#: Keys and tokens of programs are seeds too, though only their context tells them from harmless checksums.
+_SECRET = re.compile(r"[0-9a-f]{32,}|[0-9A-F]{32,}")
+_ASSIGNED = re.compile(r"([\w-]{1,40})\s?[=:]\s?[\"']?$")
 _SPAN = "struct<kind:string,start:int,end:int>"
 
 
@@ -55,7 +60,7 @@ def _emails(text: str) -> list[tuple[int, int]]:
 def regular_spans(text: str) -> list[tuple[str, int, int]]:
     """Personal data of regular form: (kind, start, end) in code points, by start and then kind."""
     found = [("email", *span) for span in _emails(text)]
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p) < 4 and int(p or 0) < 256 for p in (part.lstrip("0") for part in m[0].split(".")))]
     for m in _CARD.finditer(text):
         digits = re.sub("[ -]", "", m[0])
         if 14 <= len(digits) <= 19 and _luhn(digits):
@@ -65,7 +70,7 @@ def regular_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def _mentions(text: str, spans: list[tuple[str, int, int]]) -> list[dict[str, object]]:
-    """Tokens that are or may be identifiers, each with the two words before it in its line."""
+    """Tokens that are or may be identifiers, each with its context: the name it is assigned to, or else the two words before it in its line."""
     places = [(start, end, kind) for kind, start, end in spans]
     taken = sorted((start, end) for _, start, end in spans)
     at = 0
@@ -73,12 +78,16 @@ def _mentions(text: str, spans: list[tuple[str, int, int]]) -> list[dict[str, ob
         while at < len(taken) and taken[at][1] <= m.start():
             at += 1
         if re.search("[0-9@]", m[0]) and not (at < len(taken) and taken[at][0] < m.end()):
-            places.append((*m.span(), None))
+            places.append((*m.span(), "secret" if _SECRET.fullmatch(m[0]) else None))
     out = []
     for start, end, kind in places:
-        before = re.sub(r"[0-9]+", "0", text[max(0, start - 60) : start].rpartition("\n")[2].lower()).split()[-2:]
+        line = re.sub(r"[0-9]+", "0", text[max(0, start - 60) : start].rpartition("\n")[2].lower())
+        assigned = _ASSIGNED.search(line)
+        before = [assigned[1], "="] if assigned else line.split()[-2:]
         if len(before) == 2:
-            out.append({"start": start, "end": end, "kind": kind, "before": " ".join(before), "token": text[start:end]})
+            # Tables that are kept between steps hold no personal data, only hashes of it.
+            token = hashlib.blake2b(text[start:end].encode(), digest_size=12).hexdigest()
+            out.append({"start": start, "end": end, "kind": kind, "before": " ".join(before), "token": token})
     return out
 
 
@@ -134,14 +143,14 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
     scanned = saved(texts.mapInArrow(each_slice(_scan, "text"), schema), "scanned")
     mentions = scanned.select("key", F.explode("mentions").alias("m")).select("key", "m.*")
     patterns = reliable_patterns(mentions.drop("key"))
-    unseen = mentions.where("kind is null").drop("kind").join(patterns, "before")
+    unseen = mentions.where("kind is null or kind = 'secret'").drop("kind").join(patterns, "before")
     learnt = saved(unseen.groupBy("key").agg(F.array_sort(F.collect_set(F.struct("kind", "start", "end"))).alias("learnt")), "learnt")
     return scanned.join(learnt, "key", "left").select("key", F.col("spans").alias("regular"), F.coalesce("learnt", F.array().cast(f"array<{_SPAN}>")).alias("learnt"))
 
 
 def in_order(spans: Column) -> Column:
-    """Spans by start, then by kind in the order of ``KINDS``."""
-    rank = lambda s: F.array_position(F.array(*map(F.lit, KINDS)), s["kind"])
+    """Spans by start, then by kind in the order of ``KINDS``; secrets come last."""
+    rank = lambda s: F.array_position(F.array(*map(F.lit, (*KINDS, "secret"))), s["kind"])
     ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), rank(s).alias("rank"), s["end"].alias("end"), s["kind"].alias("kind"))))
     return F.transform(ordered, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
 

@@ -113,7 +113,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, positives: int = 1500, neg
 
 
 def quality_scores(docs: DataFrame, model: AttentionModel) -> DataFrame:
-    """Add ``quality_score``, the probability of a good label, to every document. A null text counts as empty."""
+    """Add ``quality_score``, the probability of a good label, to every document. A null text counts as empty; an existing column of that name is replaced."""
+    docs = docs.drop("quality_score")
     held = docs.sparkSession.sparkContext.broadcast(vars(model))
     names = docs.columns
 

@@ -39,17 +39,20 @@ def token_labels(names: np.ndarray, text: np.ndarray, toxic: np.ndarray, evidenc
 
     The evidence is the log likelihood ratio of the toxic documents that hold
     the word, or words that begin alike, against the share of toxic documents.
-    ``names`` holds the hashes of each word and its beginnings, ``text`` the
-    number of its document.
+    Few documents give little evidence for any word, so 0.55 of the
+    strongest word's is always enough for a whole word.  ``names`` holds the hashes of each word and its
+    beginnings (the whole word first), ``text`` the number of its document.
     """
     share = max(toxic.mean(), 1e-9) if len(toxic) else 1.0
     tagged = np.zeros(len(text), bool)
-    for hashes in names:
+    for nth, hashes in enumerate(names):
         at = np.unique(hashes, return_inverse=True)[1]
         pairs = np.unique(at * len(toxic) + text)
         at_name, in_text = np.divmod(pairs, max(1, len(toxic)))
         holds, bad = np.bincount(at_name), np.bincount(at_name, toxic[in_text])
-        found = (bad * np.log((bad + 1e-9) / holds / share) >= evidence) & (bad >= 0.9 * holds)
+        strength = np.where(bad >= 0.9 * holds, bad * np.log((bad + 1e-9) / holds / share), 0)
+        enough = min(evidence, max(0.55 * strength.max(), 1e-9)) if not nth and len(strength) else evidence
+        found = strength >= enough
         tagged |= found[at] if len(at) else False
     return tagged & (toxic[text] > 0)
 
@@ -100,14 +103,13 @@ def marginals(odds: np.ndarray, there: np.ndarray, moves: np.ndarray) -> tuple[n
 
 def fit_tagger(texts: pa.Array, toxic: np.ndarray, rounds: int = 30, rate: float = 0.3) -> Tagger:
     """Fit the field to the labelled words by gradient steps on its conditional log likelihood."""
-    names, cells, counts = [np.zeros((1 + len(_STEMS), 0), np.uint32)], [np.zeros((3 + len(_STEMS), 0), np.int32)], [np.zeros(1, np.int64)]
+    names, counts, parts = [np.zeros((1 + len(_STEMS), 0), np.uint32)], [np.zeros(1, np.int64)], list(text_slices(texts))
     with np.errstate(over="ignore"):
-        for part in text_slices(texts):
+        for part in parts:
             words = split_words(part)
             names.append((np.stack([words.hashes, *map(words.prefixes, _STEMS)]) >> np.uint64(32)).astype(np.uint32))
-            cells.append(_cells(words))
             counts.append(np.diff(words.first))
-    names, cells, first = np.concatenate(names, 1), np.concatenate(cells, 1), np.cumsum(np.concatenate(counts))
+    names, first = np.concatenate(names, 1), np.cumsum(np.concatenate(counts))
     tags = token_labels(names, np.repeat(np.arange(len(toxic)), np.diff(first)), toxic)
     del names
     at, there = _runs(first)
@@ -115,11 +117,19 @@ def fit_tagger(texts: pa.Array, toxic: np.ndarray, rounds: int = 30, rate: float
     # All runs with toxic words, and an even sample of a few thousand others.
     rest = np.flatnonzero(~hot)
     chosen = np.sort(np.concatenate([np.flatnonzero(hot), rest[:: max(1, len(rest) // 3000)]]))
-    weights, bias, moves = np.zeros((len(cells), _CELLS), np.float32), -3.0, np.zeros((2, 2))
+    weights, bias, moves = np.zeros((3 + len(_STEMS), _CELLS), np.float32), -3.0, np.zeros((2, 2))
     if not hot.any():
         return Tagger(weights, -20.0, moves)
     at, there = np.minimum(at[chosen], len(tags) - 1), there[chosen]
-    used, told = cells[:, at[there]], tags[at[there]].astype(float)
+    told = tags[at[there]].astype(float)
+    # Features of the chosen words only, slice by slice: those of all words would take most of the memory.
+    used, done = np.zeros((len(weights), len(told)), np.int32), 0
+    with np.errstate(over="ignore"):
+        for part in parts:
+            cells = _cells(split_words(part))
+            here = np.flatnonzero((at[there] >= done) & (at[there] < done + cells.shape[1]))
+            used[:, here] = cells[:, at[there][here] - done]
+            done += cells.shape[1]
     truth, both = (tags[at] & there).astype(int), there[:, 1:]
     pairs = np.array([[((truth[:, :-1] == a) & (truth[:, 1:] == b) & both).sum() for b in (0, 1)] for a in (0, 1)])
     odds, speed = np.zeros(at.shape), np.full(weights.shape, 1e-8, np.float32)
@@ -160,8 +170,10 @@ def tag_words(tagger: Tagger, words: Words) -> np.ndarray:
 def toxic_spans(docs: DataFrame, tagger: Tagger, threshold: float = 0.5) -> DataFrame:
     """Add ``toxic_score`` (0 to 1) and ``toxic_spans`` (code points ``start``, ``end`` of toxic words) to every document.
 
-    A null or wordless text scores 0 and has no spans.
+    A null or wordless text scores 0 and has no spans.  Existing columns of
+    these names are replaced.
     """
+    docs = docs.drop("toxic_score", "toxic_spans")
     held = docs.sparkSession.sparkContext.broadcast(tuple(tagger))
     names = docs.columns
 
