@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from starling.llm import decontamination, near_dedup, packing, pii, toxicity
 from starling.llm.tables import row_key, saved
@@ -18,16 +17,22 @@ from starling.llm.tables import row_key, saved
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the toxicity tagger, fitted to the labelled ones, scores below 0.5."""
     tagger = toxicity.learn_tagger(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.toxic_spans(docs, tagger).where("toxic_score < 0.5").select(*docs.columns)
+    # Other names keep columns of the documents apart from those that the tagger adds.
+    names = [c if c == "text" else f"_{i}" for i, c in enumerate(docs.columns)]
+    return toxicity.toxic_spans(docs.toDF(*names), tagger).where("toxic_score < 0.5").select(*names).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-copies: the one with the smallest id, and of several texts with that id the one with the smallest hash."""
     groups = near_dedup.near_duplicates(docs)
-    first = groups.select(F.col("first_key").alias("_key")).distinct()
-    rows = docs.select(row_key().alias("_key"), F.struct(*docs.columns).alias("_row")).join(saved(first, "kept"), "_key")
+    found = groups.groupBy(F.struct("id", "text_hash").alias("key")).agg(F.first("first_key").alias("first"), F.count("*").alias("n"))
+    # Most rows are neither copies nor repeated; they stay where they are.
+    others = saved(found.where("key <> first or n > 1 or key is null").select("key", (F.col("key") != F.col("first")).alias("copy")), "copies")
+    rows = docs.select(row_key().alias("_key"), F.struct(*docs.columns).alias("_row"))
+    listed = near_dedup.may_be_in(others, "_key")
+    kept = rows.where(listed).join(others.where("copy").select(F.col("key").alias("_key")), "_key", "left_anti")
     # Fully repeated rows share a key; one of them stays.
-    return rows.withColumn("_nth", F.row_number().over(Window.partitionBy("_key").orderBy("_key"))).where("_nth = 1").select("_row.*")
+    return rows.where(~listed).union(kept.dropDuplicates(["_key"])).select("_row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
