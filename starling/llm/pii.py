@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starling._shipping import ship_with_tasks
+from starling.llm.near_dedup import may_be_in
 from starling.llm.tables import row_key, saved
 from starling.llm.words import each_slice, text_bytes
 
@@ -159,7 +160,11 @@ def redacted(docs: DataFrame) -> DataFrame:
     """Replace personal data by its kind in brackets, such as ``[email]``, and update ``n_chars`` where there is one."""
     names = docs.columns
     found = personal_data(docs).select("key", in_order(F.concat("regular", "learnt")).alias("spans")).where("size(spans) > 0")
-    joined = docs.select(row_key().alias("_key"), F.struct(*names).alias("_row")).join(saved(found.distinct(), "spans").withColumnRenamed("key", "_key"), "_key", "left")
+    found = saved(found.distinct(), "spans")
+    rows = docs.select(row_key().alias("_key"), F.struct(*names).alias("_row"))
+    # Documents without personal data stay where they are.
+    listed = may_be_in(found, "_key")
+    joined = rows.where(listed).join(found.withColumnRenamed("key", "_key"), "_key", "left")
     text = F.col("_row.text")
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
     # Overlapping spans (a phone number within a card number) become one mark.
@@ -167,4 +172,4 @@ def redacted(docs: DataFrame) -> DataFrame:
     clean = F.aggregate("spans", start, step, lambda a: F.concat(a["text"], F.substring(text, a["at"] + 1, F.length(text))))
     out = joined.select("_row.*", F.when(F.col("spans").isNull(), text).otherwise(clean).alias("_clean"), F.col("spans").isNotNull().alias("_changed"))
     new = {"text": F.col("_clean"), "n_chars": F.when(F.col("_changed"), F.length("_clean").cast("long")).otherwise(F.col("n_chars")) if "n_chars" in names else None}
-    return out.select(*[new[n].alias(n) if n in new else F.col(n) for n in names])
+    return out.select(*[new[n].alias(n) if n in new else F.col(n) for n in names]).union(rows.where(~listed).select("_row.*"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from starling._shipping import ship_with_tasks
-from starling.llm.labels import labelled_sample
+from starling.llm.labels import fit_on_sample
 from starling.llm.words import each_slice, shingles, split_words, text_bytes, text_slices
 
 ship_with_tasks(__name__)
@@ -103,13 +103,21 @@ class AttentionModel:
 
 def learn_quality(docs: DataFrame, labels: DataFrame, positives: int = 1500, negatives: int = 1500) -> AttentionModel:
     """Fit a model to at most ``positives`` good and ``negatives`` bad documents that are labelled and not held out."""
-    texts, good = labelled_sample(docs, labels, "quality", positives, negatives)
+    model = AttentionModel()
+    vars(model).update(fit_on_sample(docs, labels, "quality", positives, negatives, _fitted))
+    return model
+
+
+def _fitted(texts: pa.Array, good: np.ndarray) -> dict[str, object]:
+    """The state of a model fitted to some texts; without any it scores every text alike."""
+    model = AttentionModel()
     if not len(good):
-        return AttentionModel()
+        model.weights = {name: np.zeros_like(w) for name, w in model.weights.items()}
+        return vars(model)
     with np.errstate(over="ignore"):
         parts = [encode_passages(part) for part in text_slices(texts)]
     first = np.cumsum(np.concatenate([[0], *[np.diff(f) for _, f in parts]]))
-    return AttentionModel().fit(np.concatenate([x for x, _ in parts]), first, good)
+    return vars(model.fit(np.concatenate([x for x, _ in parts]), first, good))
 
 
 def quality_scores(docs: DataFrame, model: AttentionModel) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from starling._shipping import ship_with_tasks
-from starling.llm.labels import labelled_sample
+from starling.llm.labels import fit_on_sample
 from starling.llm.words import Words, each_slice, split_words, text_bytes, text_slices
 
 ship_with_tasks(__name__)
@@ -200,4 +200,4 @@ def toxic_spans(docs: DataFrame, tagger: Tagger, threshold: float = 0.5) -> Data
 
 def learn_tagger(docs: DataFrame, labels: DataFrame, positives: int = 1000, negatives: int = 2500) -> Tagger:
     """Fit a tagger to at most ``positives`` toxic and ``negatives`` clean documents that are labelled and not held out."""
-    return fit_tagger(*labelled_sample(docs, labels, "toxic", positives, negatives))
+    return Tagger(*fit_on_sample(docs, labels, "toxic", positives, negatives, lambda texts, toxic: tuple(fit_tagger(texts, toxic))))
