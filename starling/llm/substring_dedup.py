@@ -4,6 +4,10 @@ Documents that share any run of eight words are compared.  Their common runs
 are joined to equal stretches; stretches in the same order in both texts are
 chained, with a cost for the gaps between them; chains are then aligned word by
 word and extended.
+
+Each text that holds a run is compared with one other holder.  Where that gives
+a short stretch only, such as a stock phrase, the holders are told apart by the
+words around the stretch, and compared again with one that continues alike.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ ship_with_tasks(__name__)
 SEED_WORDS = 8
 _GAP_COST = 0.25
 _LONGEST_GAP = 40
+_AROUND_WORDS = 20
+_AROUND_HASHES = 4
 
 
 def _sketch(part: pa.RecordBatch) -> pa.RecordBatch:
@@ -51,16 +57,17 @@ def _dealt(buckets: int):
     def deal(part: pa.RecordBatch) -> pa.RecordBatch:
         hashes, first = _seeds(part.column("words"))
         text = np.repeat(np.asarray(part.column("number")), np.diff(first))
-        bucket = ((hashes & np.uint64(0xFFFF)) * np.uint64(buckets) >> np.uint64(16)).astype(np.uint16)
+        spread = (hashes & np.uint64(0xFFFF)) << np.uint64(16) | (hashes >> np.uint64(16)) & np.uint64(0xFFFF)
+        bucket = (spread * np.uint64(buckets) >> np.uint64(32)).astype(np.uint32)
         order = np.argsort(bucket, kind="stable")
-        ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        some, starts = np.unique(bucket[order], return_index=True)
+        ends = np.append(starts, len(order))
         # The bucket stands for the lowest two bytes.  Text numbers go byte by byte, as most of their bytes are alike.
         runs, text = hashes[order].astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:], text[order].astype("<i8").view(np.uint8).reshape(-1, 8)
-        some = np.flatnonzero(np.diff(ends))
         return pa.record_batch({
             "bucket": pa.array(some, pa.int32()),
-            "runs": pa.array([runs[ends[i] : ends[i + 1]].tobytes() for i in some], pa.binary()),
-            "texts": pa.array([text[ends[i] : ends[i + 1]].T.tobytes() for i in some], pa.binary()),
+            "runs": pa.array([runs[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
+            "texts": pa.array([text[a:b].T.tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
         })
 
     return deal
@@ -150,11 +157,16 @@ def best_chains(a: np.ndarray, b: np.ndarray, more: np.ndarray) -> list[list[int
 
 def _extension(x: np.ndarray, y: np.ndarray) -> int:
     """How many words to add along two texts: equal ones count 1, others -2, until 8 below the best."""
-    n = min(len(x), len(y), 400)
-    total = np.cumsum(np.where(x[:n] == y[:n], 1, -2))
-    if not n:
+    longest = min(len(x), len(y))
+    if not longest:
         return 0
-    below = np.flatnonzero(np.maximum.accumulate(np.maximum(total, 0)) - total > 8)
+    n = min(longest, 400)
+    while True:
+        total = np.cumsum(np.where(x[:n] == y[:n], 1, -2))
+        below = np.flatnonzero(np.maximum.accumulate(np.maximum(total, 0)) - total > 8)
+        if len(below) or n == longest:
+            break
+        n = min(longest, 4 * n)
     total = total[: below[0] if len(below) else n]
     return int(np.argmax(total)) + 1 if len(total) and total.max() > 0 else 0
 
@@ -205,11 +217,73 @@ def _align_rows(part: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds)], names=["text_hash", "other", "start", "end"])
 
 
+def _surroundings(part: pa.RecordBatch) -> pa.RecordBatch:
+    """Keys that texts share where they hold the same run of eight words and continue alike.
+
+    A key stands for a run in one of the text's ``pieces`` and for the least
+    hash of the three-word runs within 20 words before or after the piece.  Two
+    texts whose surroundings overlap by half share one of the eight keys of a
+    run with a chance of 99.6 %.
+    """
+    texts = part.column("words").to_pylist()
+    first = np.concatenate([[0], np.cumsum([len(t) // 2 for t in texts], dtype=np.int64)])
+    words = mixed(np.frombuffer(b"".join(texts), "<u2").astype(np.uint64) + np.uint64(1))
+    padded = np.concatenate([words, np.zeros(SEED_WORDS, np.uint64)])
+    hashes = lambda size: mixed(sum(padded[j : len(words) + j] * np.uint64(2 * j + 1) for j in range(size)))
+    runs, threes = hashes(SEED_WORDS), hashes(3)
+    pieces = part.column("pieces")
+    text = np.repeat(np.arange(len(texts)), np.asarray(pieces.value_lengths()))
+    start, end = (np.asarray(pieces.flatten().field(c), np.int64) + first[text] for c in ("start", "end"))
+    held = np.maximum(end - start - SEED_WORDS + 1, 0)
+    piece = np.repeat(np.arange(len(start)), held)
+    run = runs[start[piece] + np.arange(len(piece)) - np.repeat(np.cumsum(held) - held, held)]
+    number, keys, numbers = np.asarray(part.column("number"))[text], [], []
+    for side, begin in enumerate((start - _AROUND_WORDS, end)):
+        at = begin[:, None] + np.arange(_AROUND_WORDS - 2)
+        inside = (at >= first[text][:, None]) & (at + 3 <= first[text + 1][:, None])
+        near, some = threes[np.where(inside, at, 0)] if len(threes) else np.zeros(at.shape, np.uint64), inside.any(axis=1)
+        for salt in range(_AROUND_HASHES):
+            least = np.where(inside, mixed(near + np.uint64(salt)), np.uint64(2**64 - 1)).min(axis=1, initial=np.uint64(2**64 - 1))
+            keys.append(mixed(run ^ mixed(least[piece] + np.uint64(2 * salt + side)))[some[piece]])
+            numbers.append(number[piece][some[piece]])
+    return pa.record_batch({"key": pa.array(np.concatenate(keys).view(np.int64)), "number": pa.array(np.concatenate(numbers), pa.int64())})
+
+
+def _aligned(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """The stretches that the texts of each pair share, each with the smallest other text that shares it."""
+    other = words.select(F.col("number").alias("other_number"), F.col("text_hash").alias("other"), F.col("words").alias("other_words"))
+    both = pairs.join(words, "number").join(other, "other_number").select("text_hash", "other", "words", "other_words")
+    shared = both.mapInArrow(each_slice(_align_rows, "words", "other_words"), "text_hash long, other long, start int, end int")
+    return shared.groupBy("text_hash", "start", "end").agg(F.min("other").alias("other"))
+
+
+def _joined(spans: DataFrame, other: str) -> DataFrame:
+    """Join the spans of each text that touch or lie up to two words apart; ``other`` becomes its minimum."""
+    in_text = Window.partitionBy("text_hash").orderBy("start", "end")
+    before = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    pieces = spans.withColumn("new", F.when(F.col("start") <= before + 2, 0).otherwise(1)).withColumn("piece", F.sum("new").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+    return pieces.groupBy("text_hash", "piece").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min(other).alias(other))
+
+
+def _further_pairs(shared: DataFrame, words: DataFrame, pairs: DataFrame, least_words: int) -> DataFrame:
+    """Pairs of texts, not compared so far, that share a piece shorter than ``least_words`` and continue alike around it."""
+    short = _joined(shared, "other").where(F.col("end") - F.col("start") < least_words)
+    pieces = short.groupBy("text_hash").agg(F.collect_list(F.struct("start", "end")).alias("pieces"))
+    around = words.join(pieces, "text_hash").select("number", "words", "pieces")
+    keys = saved(around.mapInArrow(each_slice(_surroundings, "words"), "key long, number long"), "surroundings")
+    # Minima are taken before the shuffle, and keys of a single text end here.
+    least = keys.groupBy("key").agg(F.min("number").alias("other_number"), F.max("number").alias("last")).where("other_number < last").drop("last")
+    found = keys.join(least, "key").where("number > other_number").select("number", "other_number").distinct()
+    return found.join(pairs, ["number", "other_number"], "left_anti")
+
+
 def repeated_passages(docs: DataFrame, least_words: int = 50, id_col: str = "doc_id") -> DataFrame:
     """List the passages of ``least_words`` words or more that each document shares with others.
 
     Every text that holds a run of eight words is compared with one text of
     those that hold it, so a passage in very many documents costs one comparison each.
+    Where they share less than ``least_words``, it is also compared with texts
+    that hold the run amid similar words.
     Neighbouring shared stretches are joined, whichever texts they come from.
 
     Returns ``id``, ``start`` and ``end`` (word numbers from 0, end exclusive)
@@ -222,20 +296,17 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, id_col: str = "doc
     words = saved(sketched.groupBy("text_hash").agg(F.first("words").alias("words")).withColumn("number", F.monotonically_increasing_id()), "words")
     total = words.agg(F.sum(F.octet_length("words"))).first()[0] or 0
     # Many small buckets spread evenly; from some billion words on, each holds about four million.
-    buckets = min(2**16, max(1, min(1024, total // 4096), total >> 23))
+    buckets = max(1, min(1024, total // 4096), total >> 23)
     dealt = words.select("number", "words").mapInArrow(each_slice(_dealt(buckets), "words"), "bucket int, runs binary, texts binary")
     pairs = saved(dealt.groupBy("bucket").applyInArrow(_partners, "number long, other_number long").distinct(), "pairs")
-    both = pairs.join(words, "number").join(words.select(F.col("number").alias("other_number"), F.col("text_hash").alias("other"), F.col("words").alias("other_words")), "other_number")
-    shared = both.select("text_hash", "other", "words", "other_words").mapInArrow(each_slice(_align_rows, "words", "other_words"), "text_hash long, other long, start int, end int")
-    shared = saved(shared.groupBy("text_hash", "start", "end").agg(F.min("other").alias("other")), "shared")
+    shared = saved(_aligned(pairs, words), "shared")
+    further = saved(_further_pairs(shared, words, pairs, least_words), "pairs")
+    shared = shared.union(saved(_aligned(further, words), "shared"))
 
     copies = texts.groupBy("text_hash").agg(F.min("id").alias("least"), F.count("*").alias("rows"))
     ids = saved(copies, "copies")
     whole = ids.where("rows > 1").join(words.select("text_hash", F.expr("cast(octet_length(words) / 2 as int)").alias("end")), "text_hash")
     spans = shared.join(ids.select(F.col("text_hash").alias("other"), F.col("least").alias("other_id")), "other").select("text_hash", "start", "end", "other_id")
     spans = spans.union(whole.select("text_hash", F.lit(0), "end", "least"))
-    in_text = Window.partitionBy("text_hash").orderBy("start", "end")
-    before = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    pieces = spans.withColumn("new", F.when(F.col("start") <= before + 2, 0).otherwise(1)).withColumn("piece", F.sum("new").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
-    passages = pieces.groupBy("text_hash", "piece").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("other_id").alias("other_id")).where(F.col("end") - F.col("start") >= least_words)
+    passages = _joined(spans, "other_id").where(F.col("end") - F.col("start") >= least_words).drop("piece")
     return texts.select("id", "text_hash").join(saved(passages, "passages"), "text_hash").select("id", "start", "end", "other_id")

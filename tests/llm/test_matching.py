@@ -10,7 +10,7 @@ import pyarrow as pa
 from corpus_pipeline import drop_near_duplicates
 from starling.llm.decontamination import contamination
 from starling.llm.near_dedup import CELLS, near_duplicates, shingle_weights
-from starling.llm.substring_dedup import repeated_passages
+from starling.llm.substring_dedup import _extension, repeated_passages
 from starling.llm.words import counted_shingles, split_words
 
 from .conftest import prose
@@ -87,6 +87,29 @@ def test_passages_with_a_changed_word_every_few_words_are_found(docs_of):
     assert {r.id: (r.start, r.end, r.other_id) for r in repeated_passages(docs_of(texts)).collect()} == expected
 
 
+def test_passages_around_a_stock_phrase_of_many_texts_are_found(docs_of):
+    """The only words in a row that the two copies of a passage share are a phrase that 300 other texts hold too."""
+    phrase, texts, expected = prose(600, 10), [], set()
+    for i in range(20):
+        before, after = prose(610 + i, 25).split(), prose(640 + i, 25).split()
+        for copy in range(2):
+            # Made-up edits: every seventh word differs between the copies.
+            edited = [[f"edit{i}x{copy}" if j % 7 == 5 else w for j, w in enumerate(side)] for side in (before, after)]
+            expected.add(len(texts))
+            texts.append(f"{prose(700 + 2 * i + copy, 30)} {' '.join(edited[0])} {phrase} {' '.join(edited[1])} {prose(800 + 2 * i + copy, 30)}")
+    texts += [f"{prose(1000 + i, 40)} {phrase} {prose(2000 + i, 40)}" for i in range(300)]
+    found = {r.id: (r.start, r.end) for r in repeated_passages(docs_of(texts)).collect()}
+    assert found.keys() == expected
+    assert all(30 <= start and end <= 90 for start, end in found.values())
+
+
+def test_long_passages_are_followed_to_their_end():
+    x = np.arange(5000)
+    assert _extension(x, x) == 5000
+    assert _extension(x, np.where(x < 3000, x, -1)) == 3000
+    assert _extension(x[:0], x) == 0
+
+
 def test_a_whole_passage_survives_a_shorter_one_nearby(docs_of):
     long, short = prose(60, 52), prose(61, 30)
     texts = [f"{long} {prose(62 + i, 38)} {short}" for i in range(2)]
