@@ -92,8 +92,13 @@ def shard_by_curve(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", te
     )
 
 
-def write_shards(docs: DataFrame, path: str, shards: int = 24, id_col: str = "doc_id") -> None:
-    """Write the documents as one folder per shard, rows in curve order. Ids must be unique."""
-    placed = shard_by_curve(docs, shards, id_col).select(id_col, F.col("shard").alias("_shard"), F.col("slot").alias("_slot"))
-    joined = docs.join(placed, id_col).repartition(shards, "_shard").sortWithinPartitions("_shard", "_slot").drop("_slot")
-    joined.write.partitionBy("_shard").parquet(path)
+def write_shards(docs: DataFrame, path: str, shards: int = 24) -> None:
+    """Write the documents as one folder per shard, rows in curve order.
+
+    Ids may be null or repeat: every row is written once.  A large shard has
+    several files, each a run of the curve, so no task has to hold a whole shard.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    placed = shard_by_curve(rows, shards, "_row").select("_row", F.col("shard").alias("_shard"), F.col("slot").alias("_slot"))
+    ordered = rows.join(placed, "_row").repartitionByRange("_shard", "_slot").sortWithinPartitions("_shard", "_slot")
+    ordered.drop("_row", "_slot").write.partitionBy("_shard").parquet(path)

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from starling.llm.packing import best_bounds, pack
-from starling.llm.sharding import hilbert_index, shard_by_curve
+from starling.llm.sharding import hilbert_index, shard_by_curve, write_shards
 
 
 def test_bounds_have_the_least_padding():
@@ -52,3 +52,14 @@ def test_shards_are_even_and_slots_have_no_gaps(odd_docs):
     assert len(rows) == odd_docs.count() and sizes.max() - sizes.min() <= 1
     assert all(sorted(slots) == list(range(len(slots))) for slots in rows.groupby("shard").slot.apply(list))
     assert shard_by_curve(odd_docs.limit(0)).count() == 0
+
+
+def test_written_shards_hold_every_row_and_let_readers_skip_files(spark, tmp_path):
+    rows = [(None if i % 50 == 0 else i // 2, f"text {i // 4}" if i % 9 else None, "en", f"s{i % 8}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    write_shards(docs.union(docs.limit(3)), str(tmp_path / "shards"), shards=8)
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assert sorted(map(str, written.drop("_shard").collect())) == sorted(map(str, docs.union(docs.limit(3)).collect()))
+    assert written.select("_shard").distinct().count() == 8
+    files = written.groupBy(F.input_file_name()).agg(F.min("source").alias("least"), F.max("source").alias("most"))
+    assert files.where("'s0' between least and most").count() <= files.count() / 2
