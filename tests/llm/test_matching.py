@@ -103,6 +103,12 @@ def test_passages_around_a_stock_phrase_of_many_texts_are_found(docs_of):
     assert all(30 <= start and end <= 90 for start, end in found.values())
 
 
+def test_texts_without_passages_and_empty_tables_give_no_rows(docs_of, odd_docs):
+    assert repeated_passages(odd_docs.limit(0)).count() == 0
+    assert near_duplicates(odd_docs.limit(0)).count() == 0
+    assert repeated_passages(docs_of([None, "", "word", prose(1), prose(2)])).count() == 0
+
+
 def test_long_passages_are_followed_to_their_end():
     x = np.arange(5000)
     assert _extension(x, x) == 5000
