@@ -164,7 +164,7 @@ def start_neighbor_refresh(
         near_changed = old.unionByName(near).join(changed.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id", "left_semi")
         touched = changed.union(near_changed.select("user_id")).distinct().checkpoint()
         all_liked = liked.join(users, "user_id", "left_anti").unionByName(ratings.liked_ratings(theirs))
-        scores = neighbors.neighbor_scores(near.join(touched, "user_id", "left_semi"), all_liked, catalog)
+        scores = neighbors.neighbor_scores(near.join(touched, "user_id", "left_semi"), all_liked, catalog, k)
         fresh = neighbors.neighbor_recommend(scores, catalog, k)
         sinks.replace_batch(fresh.unionByName(listed.join(touched, "user_id", "left_anti")), table, batch_id)
 
