@@ -454,7 +454,8 @@ def neighbor_recommend_unseen(spark: SparkSession, data_dir: str) -> DataFrame:
     """As neighbor_recommend, without products the user has rated."""
     run = _neighbor_run(spark, data_dir)
     all_ratings = ratings.append_ratings(run.read("ratings"), jobs.stored_new_ratings(run))
-    return neighbors.neighbor_recommend_unseen(run.read("neighbor_scores"), all_ratings, run.read("catalog"))
+    scores = neighbors.neighbor_scores(run.read("neighbors"), ratings.liked_ratings(all_ratings), run.read("catalog"), k=10, seen=all_ratings)
+    return neighbors.neighbor_recommend_unseen(scores, all_ratings, run.read("catalog"))
 
 
 def approx_nearest_users(spark: SparkSession, data_dir: str) -> DataFrame:
