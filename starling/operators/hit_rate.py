@@ -28,8 +28,8 @@ def recommended_lists(ratings: DataFrame, catalog: DataFrame, users: DataFrame,
     """Up to ``k`` catalog products that each of ``users`` hasn't rated (``user_id``, ``rank``, ``product_id``), by each recommender."""
     vectors = neighbors.user_interest_vectors(ratings, catalog)
     nearest = neighbors.nearest_users(neighbors.target_user_vectors(vectors, users), vectors)
-    scores = neighbors.neighbor_scores(nearest, liked_ratings(ratings), catalog)
     seen = ratings.select("user_id", "product_id").join(users, "user_id", "left_semi")
+    scores = neighbors.neighbor_scores(nearest, liked_ratings(ratings), catalog, k, seen)
     factors = als.factor_table(als.fit_als(normalize_ratings(ratings), seed=seed, num_blocks=num_blocks))
     known = catalog.select(F.lit("product").alias("kind"), F.col("product_id").alias("id"))
     listable = factors.where("kind = 'user'").unionByName(factors.join(known, ["kind", "id"], "left_semi"))
