@@ -404,10 +404,10 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _neighbor_run(spark: SparkSession, data_dir: str) -> jobs.Run:
-    """The run after the neighbourhood job: vectors, neighbours, scores and
+    """The run after the neighbourhood job: vectors, neighbours and
     recommendations over all ratings, new users' answers included."""
     run = _onboarded(spark, data_dir)
-    if not run.done("interest_vectors", "neighbors", "neighbor_scores", "neighbor_recommendations"):
+    if not run.done("interest_vectors", "neighbors", "neighbor_recommendations"):
         jobs.recommend_neighbors(run)
     return run
 
@@ -442,7 +442,9 @@ def nearest_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Similarity-weighted mean of the neighbours' liked ratings per product."""
-    return _neighbor_run(spark, data_dir).read("neighbor_scores")
+    run = _neighbor_run(spark, data_dir)
+    liked = ratings.liked_ratings(ratings.append_ratings(run.read("ratings"), jobs.stored_new_ratings(run)))
+    return neighbors.neighbor_scores(run.read("neighbors"), liked, run.read("catalog"))
 
 
 def neighbor_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
