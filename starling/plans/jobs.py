@@ -248,7 +248,7 @@ def recommend_neighbors(run: Run, k_neighbors: int = 10, k: int = 10) -> DataFra
     vectors = run.write(neighbors.user_interest_vectors(all_ratings, catalog), "interest_vectors")
     targets = neighbors.target_user_vectors(vectors, new_users(run))
     nearest = run.write(neighbors.nearest_users(targets, vectors, k=k_neighbors), "neighbors")
-    scores = run.write(neighbors.neighbor_scores(nearest, ratings.liked_ratings(all_ratings), catalog), "neighbor_scores")
+    scores = neighbors.neighbor_scores(nearest, ratings.liked_ratings(all_ratings), catalog, k)
     return run.write(neighbors.neighbor_recommend(scores, catalog, k), "neighbor_recommendations")
 
 
