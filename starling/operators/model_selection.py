@@ -67,5 +67,7 @@ def tune_factor_model(
     best = min(range(len(candidates)), key=lambda i: math.inf if errors[i].rmse is None else errors[i].rmse)
     chosen = factors(train, candidates[best])
     test_rmse = prediction_error(test, chosen).rmse
+    # All candidates know the same users and products, so they share one baseline, down to the last bit.
+    errors = [e._replace(baseline_rmse=errors[0].baseline_rmse) for e in errors]
     rows = [(*c, *e, i == best, test_rmse if i == best else None) for i, (c, e) in enumerate(zip(candidates, errors))]
     return split.sparkSession.createDataFrame(rows, RESULT_SCHEMA), chosen
